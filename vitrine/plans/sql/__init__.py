@@ -16,7 +16,12 @@ def _text(name: str) -> str:
 
 def compose(query: str) -> str:
     """The full statement for one query: warehouse definitions plus its own SQL."""
-    body = _text(f"{query}.sql").strip().rstrip(";")
+    return compose_text(_text(f"{query}.sql"))
+
+
+def compose_text(sql: str) -> str:
+    """Append a query's SQL (optionally starting with its own WITH list) to the warehouse definitions."""
+    body = sql.strip().rstrip(";")
     head = _text("warehouse.sql").strip()
     if body.upper().startswith("WITH"):
         return f"{head},\n{body[4:].lstrip()}"

@@ -9,13 +9,14 @@ are pre-aggregated before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from vitrine.operators.keys import global_rank
 from vitrine.operators.lookups import latest_by
 from vitrine.operators.routing import above_average
+from vitrine.operators.windows import rank_by, top_k
 from vitrine.functions.cleaning import normalize_id
 from vitrine.plans.warehouse import Warehouse
 
@@ -79,11 +80,10 @@ def top_categories_ranked(wh: Warehouse, k: int = 10) -> DataFrame:
     """The ``k`` highest-revenue categories with their rank (ties cut by name)."""
     f = wh.fact_order_items.join(wh.dim_product.select("product_key", "product_category_name"), "product_key")
     revenue = f.groupBy("product_category_name").agg(F.sum("total_price").cast(REVENUE).alias("total_revenue"))
-    order = [F.col("total_revenue").desc_nulls_first(), F.col("product_category_name").asc()]
-    top = revenue.orderBy(*order).limit(k)
+    top = top_k(revenue, "total_revenue", k, tiebreak=["product_category_name"])
     # Every category with more revenue than a top-k row is itself in the top k,
     # so ranking the k rows alone gives the global rank.
-    ranked = top.withColumn("revenue_rank", F.rank().over(Window.orderBy(F.col("total_revenue").desc_nulls_first())))
+    ranked = rank_by(top, "total_revenue", name="revenue_rank")
     return ranked.select("product_category_name", "total_revenue",
                          F.col("revenue_rank").cast("int")).orderBy("revenue_rank", "product_category_name")
 

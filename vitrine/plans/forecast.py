@@ -19,6 +19,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.windows import add_lags, series_window
 from vitrine.plans.reports import indexed, join_single_row, series_keys
 
 FEATURES = ["month_index", "month_of_year", "sales_lag_1", "sales_lag_2", "sales_lag_3",
@@ -38,10 +39,10 @@ def forecast_features(series: DataFrame, by=()) -> DataFrame:
     """Lags, moving average, growth, orders and the label; incomplete rows dropped."""
     keys = series_keys(by)
     s = indexed(series, by).withColumn("_s", F.col("sales").cast("double"))
-    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("month_index")
+    s = add_lags(s, "_s", "month_index", LAGS, by, prefix="sales_lag_")
+    w = series_window("month_index", by)
     cols = {
         "month_of_year": F.col("month").cast("int"),
-        **{f"sales_lag_{k}": F.lag("_s", k).over(w) for k in LAGS},
         "sales_ma_3": F.avg("_s").over(w.rowsBetween(-2, 0)),
         "sales_growth": F.try_divide(F.col("_s"), F.when(F.lag("_s", 1).over(w) != 0, F.lag("_s", 1).over(w))) - 1,
     }
@@ -54,7 +55,7 @@ def forecast_features(series: DataFrame, by=()) -> DataFrame:
 
 def _latest_rank(features: DataFrame, by) -> DataFrame:
     keys = series_keys(by)
-    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(F.col("month_index").desc())
+    w = series_window([F.col("month_index").desc()], keys)
     return features.withColumn("_recent", F.row_number().over(w))
 
 

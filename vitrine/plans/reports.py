@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.cleaning import year_month_label
+from vitrine.operators.windows import period_index, series_window, top_k
 from vitrine.plans.analytics import REVENUE
 from vitrine.plans.warehouse import Warehouse
 
@@ -30,9 +31,7 @@ def join_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
 
 
 def _window(by, order: str = "month_index") -> Window:
-    keys = series_keys(by)
-    w = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    return w.orderBy(order)
+    return series_window(order, by)
 
 
 # --------------------------------------------------------------------------- extract
@@ -65,8 +64,7 @@ def monthly_series(extract: DataFrame, by=()) -> DataFrame:
 
 def indexed(series: DataFrame, by=()) -> DataFrame:
     """Adds ``month_index``, the 0-based position of each month within its series."""
-    w = Window.partitionBy(*series_keys(by)).orderBy("year", "month") if series_keys(by) else Window.orderBy("year", "month")
-    return series.withColumn("month_index", (F.row_number().over(w) - 1).cast("int"))
+    return period_index(series, ("year", "month"), by)
 
 
 # --------------------------------------------------------------------------- statistics
@@ -174,7 +172,7 @@ def share_of_total(extract: DataFrame, key: str, value: str = "total_price") ->
 def revenue_leaders(extract: DataFrame, key: str, k: int = 5) -> DataFrame:
     """The ``k`` largest groups by revenue with position and share (ties by name)."""
     shares = share_of_total(extract, key)
-    top = shares.orderBy(F.col("revenue").desc(), F.col(key).asc()).limit(k)
+    top = top_k(shares, "revenue", k, tiebreak=[key])
     w = Window.orderBy(F.col("revenue").desc(), F.col(key).asc())
     return (top.withColumn("position", F.row_number().over(w).cast("int"))
             .select("position", key, "revenue", "share").orderBy("position"))

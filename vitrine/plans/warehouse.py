@@ -24,6 +24,7 @@ from vitrine.operators.dimensions import dedupe_first, dedupe_with_rejects, dete
 from vitrine.operators.keys import assign_surrogate_keys
 from vitrine.operators.lookups import latest_by, lookup_dimension, resolve_date_keys
 from vitrine.operators.routing import require_keys, route_rows
+from vitrine.sources.calendar import date_series
 from vitrine.sources.raw import ORDER_COLUMN, RawFiles
 
 # Calendar range of the warehouse: every day of 2016 to 2018 (1,096 days).
@@ -77,9 +78,8 @@ class Load:
 
 def build_dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive, keyed 1, 2, ... in date order."""
-    d0, d1 = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-    days = spark.range(0, (d1 - d0).days + 1).select(
-        F.date_add(F.lit(d0), F.col("id").cast("int")).alias("full_date"))
+    d0 = dt.date.fromisoformat(start)
+    days = date_series(spark, start, end)
     parts, names = date_parts("full_date"), date_names("full_date")
     return days.select(
         (F.datediff("full_date", F.lit(d0)) + 1).cast("bigint").alias("date_key"),

@@ -21,7 +21,10 @@ def compose(query: str) -> str:
 
 def compose_text(sql: str) -> str:
     """Append a query's SQL (optionally starting with its own WITH list) to the warehouse definitions."""
-    body = sql.strip().rstrip(";")
+    lines = sql.strip().rstrip(";").splitlines()
+    while lines and lines[0].lstrip().startswith("--"):
+        lines.pop(0)
+    body = "\n".join(lines).strip()
     head = _text("warehouse.sql").strip()
     if body.upper().startswith("WITH"):
         return f"{head},\n{body[4:].lstrip()}"

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
 # White space as Python's str.isspace understands it: ASCII controls 9-13 and
-# 28-31, the space, NEL, no-break space, Ogham space, the en/em space block,
-# line and paragraph separators, narrow no-break, medium math and ideographic
-# spaces. Raw files pad values with tabs, newlines and no-break spaces, which
-# Spark's own trim() would leave in place.
-WHITESPACE_CLASS = (
-    r"[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# 28-31, the space, NEL, no-break space, Ogham space, the en/em space block
+# (U+2000 to U+200A), line and paragraph separators, narrow no-break, medium
+# math and ideographic spaces. Raw files pad values with tabs, newlines and
+# no-break spaces, which Spark's own trim() would leave in place.
+WHITESPACE_CODE_POINTS = (
+    list(range(0x09, 0x0E)) + list(range(0x1C, 0x21)) + [0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
-_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+WHITESPACE = "".join(chr(c) for c in WHITESPACE_CODE_POINTS)
 
 # Lower-case hexadecimal identifiers: 32 plain digits or the dashed 8-4-4-4-12 form.
 HEX32_PATTERN = r"^[0-9a-f]{32}$"
@@ -38,8 +38,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove white space (tabs, newlines, no-break spaces...) at both ends."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Remove white space (tabs, newlines, no-break spaces...) at both ends.
+
+    ``btrim`` with an explicit character set: plain string code inside
+    whole-stage codegen, with no regular expression per value.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def normalize_text(c: Column | str, trim: bool = True, case: str | None = None) -> Column:

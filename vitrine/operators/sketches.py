@@ -9,13 +9,19 @@ distinct values.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+# The per-task summariser ships with the job (pickled by value), so executors
+# need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # 2^14 registers: about 0.8% relative standard error.
 HLL_LOG_K = 14
 # Rank error of percentile_approx is count / accuracy.

@@ -18,6 +18,7 @@ from vitrine.functions.cleaning import clean_date, normalize_id, parse_int
 from vitrine.plans import warehouse as wh_plans
 from vitrine.sources import storage
 from vitrine.sources.raw import ORDER_COLUMN, raw_schema
+from vitrine.sources.storage import materialize
 
 BATCH = "batch_id"
 
@@ -50,6 +51,8 @@ def start_fact_order_items(lines: DataFrame, warehouse: wh_plans.Warehouse, cont
     """
     seller_rows = warehouse.dim_seller.count()
     product_rows = warehouse.dim_product.count()
+    # Resolved once, not in every micro-batch: the context aggregates every order.
+    context = materialize(context, "order-context")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         load = wh_plans.build_fact_order_items(batch, context, warehouse.dim_seller, warehouse.dim_product,
@@ -69,46 +72,72 @@ def read_fact_order_items(spark: SparkSession, sink: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- monthly sales
 
+class QueryGroup:
+    """Several streaming queries over one source, awaited and stopped together."""
+
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+
+
 def start_monthly_sales(lines: DataFrame, warehouse: wh_plans.Warehouse, context: DataFrame,
-                        sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                        sink: str, checkpoint: str, available_now: bool = True) -> QueryGroup:
     """Keep monthly revenue and exact distinct order counts current as lines arrive.
 
-    A stateful aggregation (the state store) keeps one running total per
-    (month, order); no watermark, so late lines for old months still count.
-    Each micro-batch writes the orders it changed, then recomputes only the
-    months those orders belong to and writes their new rows.
+    Two incremental queries over the same arriving lines, each with its own
+    checkpoint, so every micro-batch costs in proportion to its own rows:
+
+    * revenue: each batch writes the revenue it adds per month
+      (``<sink>/sales``);
+    * orders: a stateful ``dropDuplicates`` on (month, order) lets through
+      only orders never seen before in that month, and each batch writes how
+      many new orders it adds per month (``<sink>/orders``).
+
+    There is no watermark, so late lines for old months still count. The
+    de-duplication state holds one key per (month, order) and is spread over
+    the shuffle partitions fixed at the first start; large states want
+    ``spark.sql.shuffle.partitions`` set accordingly before that start.
+    :func:`read_monthly_sales` adds up the per-batch updates, a table of
+    batches times months.
     """
+    context = materialize(context, "order-context")
     load = wh_plans.build_fact_order_items(lines, context, warehouse.dim_seller, warehouse.dim_product,
                                            warehouse.dim_date)
     calendar = F.broadcast(warehouse.dim_date.select("date_key", "year", "month", "month_name"))
-    per_order = (load.table.join(calendar, "date_key")
-                 .groupBy("year", "month", "month_name", "order_id")
-                 .agg(F.sum("total_price").alias("order_sales")))
-    spark = lines.sparkSession
+    dated = load.table.join(calendar, "date_key").select("year", "month", "month_name", "order_id", "total_price")
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(_batch_path(f"{sink}/orders", batch_id))
-        touched = changed.select("year", "month").distinct()
-        history = spark.read.parquet(f"{sink}/orders").filter(F.col(BATCH) <= batch_id)
-        latest = (history.join(touched, ["year", "month"], "left_semi")
-                  .groupBy("year", "month", "month_name", "order_id")
-                  .agg(F.max_by("order_sales", BATCH).alias("order_sales")))
-        months = latest.groupBy("year", "month", "month_name").agg(
-            F.sum("order_sales").cast("decimal(28,2)").alias("total_sales"),
-            F.count_distinct("order_id").alias("total_orders"))
-        months.write.mode("overwrite").parquet(_batch_path(f"{sink}/monthly", batch_id))
+    def write_sales(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("year", "month", "month_name").agg(F.sum("total_price").alias("sales"))
+         .write.mode("overwrite").parquet(_batch_path(f"{sink}/sales", batch_id)))
 
-    writer = (per_order.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    def write_orders(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("year", "month", "month_name").agg(F.count(F.lit(1)).alias("new_orders"))
+         .write.mode("overwrite").parquet(_batch_path(f"{sink}/orders", batch_id)))
+
+    new_orders = dated.select("year", "month", "month_name", "order_id").dropDuplicates(["year", "month", "order_id"])
+    sales = dated.writeStream.foreachBatch(write_sales).option("checkpointLocation", f"{checkpoint}/sales")
+    orders = (new_orders.writeStream.outputMode("append").foreachBatch(write_orders)
+              .option("checkpointLocation", f"{checkpoint}/orders"))
+    return QueryGroup([_run(sales, available_now), _run(orders, available_now)])
 
 
 def read_monthly_sales(spark: SparkSession, sink: str) -> DataFrame:
-    """The current monthly table: each month's row from its latest batch."""
-    rows = spark.read.parquet(f"{sink}/monthly")
-    latest = rows.groupBy("year", "month").agg(
-        F.max_by(F.struct("month_name", "total_sales", "total_orders"), BATCH).alias("m"))
-    return latest.select("year", "month", "m.month_name", "m.total_sales", "m.total_orders").orderBy("year", "month")
+    """The current monthly table: every month's updates added up."""
+    sales = spark.read.parquet(f"{sink}/sales").groupBy("year", "month", "month_name").agg(
+        F.sum("sales").cast("decimal(28,2)").alias("total_sales"))
+    orders = spark.read.parquet(f"{sink}/orders").groupBy("year", "month").agg(
+        F.sum("new_orders").cast("bigint").alias("total_orders"))
+    return (sales.join(orders, ["year", "month"], "left")
+            .select("year", "month", "month_name", "total_sales",
+                    F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"))
+            .orderBy("year", "month"))
 
 
 # --------------------------------------------------------------------------- latest review per order

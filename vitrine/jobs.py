@@ -230,6 +230,14 @@ def on_time_rate_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.on_time_rate_by_state(loaded_warehouse(spark, source_dir))
 
 
+def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.freight_share_by_category(loaded_warehouse(spark, source_dir))
+
+
+def late_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.late_rate_by_month(loaded_warehouse(spark, source_dir))
+
+
 def delivery_time_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.delivery_time_by_state(loaded_warehouse(spark, source_dir))
 

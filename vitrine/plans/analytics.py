@@ -131,6 +131,25 @@ def seller_monthly_revenue(wh: Warehouse) -> DataFrame:
         F.count_distinct("order_id").alias("orders"))
 
 
+def freight_share_by_category(wh: Warehouse) -> DataFrame:
+    """Item value, freight and freight's percentage of the total per product category.
+
+    Lines with a missing price or freight count in neither sum, so the share
+    compares like with like. Categories where shipping dominates stand out.
+    """
+    f = (wh.fact_order_items.filter(F.col("item_price").isNotNull() & F.col("freight_price").isNotNull())
+         .join(wh.dim_product.select("product_key", "product_category_name"), "product_key"))
+    out = f.groupBy("product_category_name").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("item_price").cast(REVENUE).alias("item_value"),
+        F.sum("freight_price").cast(REVENUE).alias("freight_value"))
+    share = F.try_divide(F.col("freight_value").cast("double"),
+                         F.when((F.col("item_value") + F.col("freight_value")) != 0,
+                                (F.col("item_value") + F.col("freight_value")).cast("double"))) * 100
+    return out.withColumn("freight_share", share).orderBy(F.col("freight_share").desc_nulls_last(),
+                                                          "product_category_name")
+
+
 # --------------------------------------------------------------------------- delivery fact queries
 
 def _deliveries_by_state(wh: Warehouse) -> DataFrame:
@@ -144,6 +163,14 @@ def on_time_rate_by_state(wh: Warehouse) -> DataFrame:
     return out.orderBy(F.col("on_time_rate").desc_nulls_first(), "customer_state")
 
 
+def late_rate_by_month(wh: Warehouse) -> DataFrame:
+    """Delivered orders, late deliveries and the late percentage per purchase month."""
+    cal = wh.dim_date.select(F.col("date_key").alias("date_key_purchase"), "year", "month")
+    f = wh.fact_delivery.join(F.broadcast(cal), "date_key_purchase")
+    out = conditional_rate(f, ["year", "month"], F.col("is_late"), "deliveries", "late_deliveries", "late_rate")
+    return out.orderBy("year", "month")
+
+
 def delivery_time_by_state(wh: Warehouse) -> DataFrame:
     """Deliveries, timed deliveries, average and maximum delivery days per state."""
     return _deliveries_by_state(wh).groupBy("customer_state").agg(

@@ -74,3 +74,24 @@ def test_raw_ids_normalise_before_lookups(spark, odd_dir):
         df = getattr(w, table)
         bad = df.filter(F.col(column) != F.lower(F.btrim(F.col(column)))).count()
         assert bad == 0, table
+
+
+def test_delivery_fact_with_seller_credits_last_line(spark, small_dir):
+    raw = RawFiles(spark, small_dir)
+    w = loaded_warehouse(spark, small_dir)
+    context = wh.order_context(raw["shop_orders"], raw["shoppers"], w.dim_customer)
+    plain = wh.build_fact_delivery(context, raw["reviews"], w.dim_date).table
+    seller = wh.build_fact_delivery(context, raw["reviews"], w.dim_date, with_seller=True,
+                                    order_lines=raw["order_lines"], dim_seller=w.dim_seller).table
+    assert seller.columns == plain.columns + ["seller_key"]
+    assert seller.count() == plain.count()
+    by_order = {r.order_id: r.seller_key for r in seller.collect()}
+    lines = raw["order_lines"].select("src_line", jobs.normalize_id("order_id").alias("o"),
+                                      jobs.normalize_id("seller_id").alias("s")).collect()
+    last = {}
+    for r in sorted(lines, key=lambda r: r.src_line):
+        if r.o is not None:
+            last[r.o] = r.s
+    keys = {r.seller_id: r.seller_key for r in w.dim_seller.collect()}
+    for order_id, key in by_order.items():
+        assert key == keys.get(last.get(order_id)), order_id

@@ -266,11 +266,14 @@ def latest_reviews(reviews: DataFrame, order: str = ORDER_COLUMN) -> DataFrame:
 
 
 def build_fact_delivery(context: DataFrame, reviews: DataFrame, dim_date: DataFrame,
-                        order: str = ORDER_COLUMN, status: str = "delivered") -> Load:
+                        order: str = ORDER_COLUMN, status: str = "delivered", with_seller: bool = False,
+                        order_lines: DataFrame | None = None, dim_seller: DataFrame | None = None) -> Load:
     """One row per delivered order: customer, three date keys, days, late flag, latest review.
 
     Only orders whose last row has exactly the status ``delivered`` are kept;
-    the others are dropped silently (counted as ``not_delivered``).
+    the others are dropped silently (counted as ``not_delivered``). With
+    ``with_seller`` (which needs ``order_lines`` and ``dim_seller``) a tenth
+    column, ``seller_key``, credits each order to the seller of its last line.
     """
     delivered, other = route_rows(context, F.col("order_status") == F.lit(status))
     keyed = resolve_date_keys(delivered, dim_date, {
@@ -284,7 +287,17 @@ def build_fact_delivery(context: DataFrame, reviews: DataFrame, dim_date: DataFr
     })
     review = latest_reviews(reviews, order).select("order_id", "review_score", "review_comment_message")
     fact = keyed.join(review, "order_id", "left")
-    return Load(fact.select(_columns("fact_delivery")), {"not_delivered": other.select("order_id")})
+    columns = _columns("fact_delivery")
+    if with_seller:
+        if order_lines is None or dim_seller is None:
+            raise ValueError("with_seller needs order_lines and dim_seller")
+        lines = order_lines.select(F.col(order), normalize_id("order_id").alias("order_id"),
+                                   normalize_id("seller_id").alias("seller_id"))
+        last = latest_by(lines.filter(F.col("order_id").isNotNull()), "order_id", ["seller_id"], order)
+        last = lookup_dimension(last, dim_seller, "seller_id", ["seller_key"], "seller_key")
+        fact = fact.join(last.select("order_id", "seller_key"), "order_id", "left")
+        columns = columns + ["seller_key"]
+    return Load(fact.select(columns), {"not_delivered": other.select("order_id")})
 
 
 # --------------------------------------------------------------------------- whole warehouse

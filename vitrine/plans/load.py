@@ -50,15 +50,23 @@ def run_load(spark: SparkSession, source_dir: str, location: str, reject_dir: st
         report[table] = rejected
         return storage.read_table(spark, location, table)
 
-    dim_date = publish("dim_date", wh_plans.Load(wh_plans.build_dim_date(spark)))
-    dim_customer = publish("dim_customer", wh_plans.build_dim_customer(raw["shoppers"]))
-    dim_seller = publish("dim_seller", wh_plans.build_dim_seller(raw["sellers"]))
-    dim_product = publish("dim_product", wh_plans.build_dim_product(raw["products"]))
-    context = wh_plans.order_context(raw["shop_orders"], raw["shoppers"], dim_customer)
-    items = wh_plans.build_fact_order_items(raw["order_lines"], context, dim_seller, dim_product, dim_date,
+    sources = {name: raw[name] for name in ("shoppers", "sellers", "products", "shop_orders",
+                                            "order_lines", "reviews")}
+    # Calendar and dimensions first (side by side), then both facts from the published dimensions.
+    dim_date, dim_customer, dim_seller, dim_product = wh_plans.run_concurrently([
+        lambda: publish("dim_date", wh_plans.Load(wh_plans.build_dim_date(spark))),
+        lambda: publish("dim_customer", wh_plans.build_dim_customer(sources["shoppers"])),
+        lambda: publish("dim_seller", wh_plans.build_dim_seller(sources["sellers"])),
+        lambda: publish("dim_product", wh_plans.build_dim_product(sources["products"])),
+    ])
+    context = wh_plans.order_context(sources["shop_orders"], sources["shoppers"], dim_customer)
+    items = wh_plans.build_fact_order_items(sources["order_lines"], context, dim_seller, dim_product, dim_date,
                                             seller_rows=dim_seller.count(), product_rows=dim_product.count())
-    fact_items = publish("fact_order_items", items)
-    fact_delivery = publish("fact_delivery", wh_plans.build_fact_delivery(context, raw["reviews"], dim_date))
+    delivery = wh_plans.build_fact_delivery(context, sources["reviews"], dim_date)
+    fact_items, fact_delivery = wh_plans.run_concurrently([
+        lambda: publish("fact_order_items", items),
+        lambda: publish("fact_delivery", delivery),
+    ])
 
     tables = {"dim_date": dim_date, "dim_customer": dim_customer, "dim_seller": dim_seller,
               "dim_product": dim_product, "fact_order_items": fact_items, "fact_delivery": fact_delivery}

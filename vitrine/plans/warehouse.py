@@ -302,6 +302,20 @@ def build_fact_delivery(context: DataFrame, reviews: DataFrame, dim_date: DataFr
 
 # --------------------------------------------------------------------------- whole warehouse
 
+def run_concurrently(tasks: list) -> list:
+    """Run independent driver-side steps in threads and return their results in order.
+
+    Each step submits its own Spark jobs; Spark schedules jobs from several
+    threads side by side, which helps most when the jobs are small.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 @dataclass
 class Warehouse:
     """The six warehouse tables plus every load's set-aside rows."""
@@ -328,20 +342,32 @@ def build_warehouse(raw: RawFiles, materialize_tables=None) -> Warehouse:
     store = materialize_tables or (lambda df, name: df)
     spark = raw.spark
     dim_date = build_dim_date(spark)
-    customers = build_dim_customer(raw["shoppers"])
-    sellers = build_dim_seller(raw["sellers"])
-    products = build_dim_product(raw["products"])
-    dim_customer = store(customers.table, "dim_customer")
-    dim_seller = store(sellers.table, "dim_seller")
-    dim_product = store(products.table, "dim_product")
-    context = order_context(raw["shop_orders"], raw["shoppers"], dim_customer)
-    items = build_fact_order_items(raw["order_lines"], context, dim_seller, dim_product, dim_date,
-                                   seller_rows=dim_seller.count(), product_rows=dim_product.count())
-    delivery = build_fact_delivery(context, raw["reviews"], dim_date)
+    sources = {name: raw[name] for name in ("shoppers", "sellers", "products", "shop_orders",
+                                            "order_lines", "reviews")}
+
+    def dimension(build, source: str, name: str):
+        load = build(sources[source])
+        return load, store(load.table, name)
+
+    # The dimensions are independent: their (small, latency-bound) jobs run side by side.
+    (customers, dim_customer), (sellers, dim_seller), (products, dim_product) = run_concurrently([
+        lambda: dimension(build_dim_customer, "shoppers", "dim_customer"),
+        lambda: dimension(build_dim_seller, "sellers", "dim_seller"),
+        lambda: dimension(build_dim_product, "products", "dim_product"),
+    ])
+    context = order_context(sources["shop_orders"], sources["shoppers"], dim_customer)
+    seller_rows, product_rows = run_concurrently([dim_seller.count, dim_product.count])
+    items = build_fact_order_items(sources["order_lines"], context, dim_seller, dim_product, dim_date,
+                                   seller_rows=seller_rows, product_rows=product_rows)
+    delivery = build_fact_delivery(context, sources["reviews"], dim_date)
+    fact_items, fact_delivery = run_concurrently([
+        lambda: store(items.table, "fact_order_items"),
+        lambda: store(delivery.table, "fact_delivery"),
+    ])
     return Warehouse(
         dim_date=dim_date, dim_customer=dim_customer, dim_seller=dim_seller, dim_product=dim_product,
-        fact_order_items=store(items.table, "fact_order_items"),
-        fact_delivery=store(delivery.table, "fact_delivery"),
+        fact_order_items=fact_items,
+        fact_delivery=fact_delivery,
         rejects={"dim_customer": customers.rejects, "dim_seller": sellers.rejects,
                  "dim_product": products.rejects, "fact_order_items": items.rejects,
                  "fact_delivery": delivery.rejects},

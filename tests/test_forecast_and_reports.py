@@ -132,3 +132,20 @@ def test_approximate_aggregates_are_near_exact(spark, data_dir):
     top_exact = lines.filter("p is not null").groupBy("p").count().orderBy(F.desc("count")).first()
     top_found = jobs.approx_top_products(spark, source).first()
     assert top_found.product_id == top_exact.p
+
+
+def test_forecaster_repeats_and_ignores_the_holdout(spark):
+    values = [120, 150, 170, 160, 200, 210, 190, 230, 260, 250, 280, 300, 310, 290]
+    feats = forecast.forecast_features(_series(spark, values))
+    split = forecast.holdout_split(feats)
+    train = split.filter("split = 'train'")
+    first = forecast.predict_sales(feats, forecast.fit_forecaster(train, trees=10)).orderBy("month_index").collect()
+    again = forecast.predict_sales(feats, forecast.fit_forecaster(train, trees=10)).orderBy("month_index").collect()
+    assert [r.predicted for r in first] == [r.predicted for r in again]
+    # Training rows all come before the held-out months, and there are exactly three of those.
+    months = {r.split: (r.lo, r.hi, r.n) for r in split.groupBy("split").agg(
+        F.min("month_index").alias("lo"), F.max("month_index").alias("hi"), F.count(F.lit(1)).alias("n")).collect()}
+    assert months["train"][1] < months["test"][0] and months["test"][2] == 3
+    metrics = {r.split: r for r in forecast.regression_metrics(
+        forecast.predict_sales(feats, forecast.fit_forecaster(train, trees=10))).collect()}
+    assert metrics["train"].r2 > 0

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -43,17 +45,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     created and registered, so that lineage can still be cut reliably.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder on a cluster")
-        configured = tempfile.mkdtemp(prefix="vitrine-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    with _LOCK:
+        current = sc.getCheckpointDir()
+        if current:
+            return current
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir must name a shared folder on a cluster")
+            configured = tempfile.mkdtemp(prefix="vitrine-ckpt-")
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -65,11 +68,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, unique) if "://" not in base else f"{base.rstrip('/')}/{unique}"
 
 
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_counter = _count()
+# Shared by the threads that build independent tables side by side.
+_LOCK = threading.Lock()
+_counter = itertools.count(1)

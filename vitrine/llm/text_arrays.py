@@ -30,12 +30,13 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 def blocks(column: pa.Array, max_bytes: int = 1 << 20,
            max_rows: int = 1 << 15) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into (first row, last row + 1, bytes, bounds) of about ``max_bytes``.
+    """Cut a string or binary column into (first row, last row + 1, bytes, bounds) of about ``max_bytes``.
 
     ``bounds`` has one entry more than there are rows. A null counts as an empty text, and a
     text above the limit is a block of its own, so that no text is ever cut.
     """
-    texts = pc.fill_null(column.cast(pa.large_string()), "")
+    binary = pa.types.is_binary(column.type)
+    texts = pc.fill_null(column.cast(pa.large_binary() if binary else pa.large_string()), b"" if binary else "")
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     n = len(texts)
@@ -120,6 +121,19 @@ def sum_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the stretches that begin at ``starts`` and are ``sizes`` long, one after another."""
+    skipped = starts - (np.cumsum(sizes) - sizes)
+    return np.arange(sizes.sum()) + np.repeat(skipped, sizes)
+
+
+def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose rows are the bytes of ``values`` between neighbouring ``bounds``."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+        None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def map_columns(df: DataFrame, compute, text: str, schema: str, keep: list[str] | None = None) -> DataFrame:
     """Add the columns that ``compute(raw, bounds)`` returns (name to values) to ``df``.
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.text_arrays import blocks, find_words, hash_spans, restore, set_aside
+from vitrine.llm.text_arrays import (blocks, bound_batches, find_words, hash_spans, restore,
+                                     set_aside)
 from vitrine.sources.storage import materialize
 
 PASSAGE_WORDS = 16  # repeated words in a row, from which on they are removed
@@ -76,7 +77,7 @@ def _list_chunks(docs: DataFrame, *columns: str) -> DataFrame:
                     + [part.column(c).take(rows) for c in columns], names=["digest", "number", *columns])
 
     kinds = "".join(f", {c} long" for c in columns)
-    return docs.select("text", *columns).mapInArrow(chunk, f"digest long, number long{kinds}")
+    return bound_batches(docs).select("text", *columns).mapInArrow(chunk, f"digest long, number long{kinds}")
 
 
 def _long_runs(repeats: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.text_arrays import bound_batches
+
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
@@ -212,7 +214,7 @@ def extract_text(pages: DataFrame, source: str = "html", keep: list[str] | None
                                              names=[*keep, "text"])
 
     schema = pages.select(*keep, F.lit("").alias("text")).schema
-    return pages.select(*keep, source).mapInArrow(extract, schema)
+    return bound_batches(pages).select(*keep, source).mapInArrow(extract, schema)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

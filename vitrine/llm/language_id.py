@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.text_arrays import blocks, map_columns, restore, set_aside, sum_by_text
+from vitrine.llm.text_arrays import (blocks, bound_batches, map_columns, restore, set_aside,
+                                     sum_by_text)
 
 ORDER = 5
 BITS = 12  # of a character within an n-gram code; larger code points are folded
@@ -192,6 +193,8 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
     rows = (rows.withColumn("draw", F.rand(seed)).where(F.col("draw") < share[F.col("lang")])
             .withColumn("tried", F.col("draw") >= 0.8 * share[F.col("lang")]).where("text is not null"))
 
+    languages = sorted(sizes)
+
     def count(batches):
         for batch in batches:
             names, texts = np.array(batch.column("lang").to_pylist(), object), batch.column("text")
@@ -203,15 +206,16 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
                         inner[bounds[:-1] + blank] = False
                     codes, n = np.unique(ngram_codes(stream, ORDER)[inner], return_counts=True)
                     yield pa.RecordBatch.from_pydict(
-                        {"lang": [name] * len(codes), "code": codes.view(np.int64), "n": n})
+                        {"number": np.full(len(codes), languages.index(name), np.int32), "code": codes.view(np.int64), "n": n})
 
-    counted = (rows.where("not tried").select("lang", "text").mapInArrow(count, "lang string, code long, n long")
-               .groupBy("lang", "code").agg(F.sum("n").alias("n")).orderBy("lang", "code").toPandas())
-    if counted.empty:
+    counted = (bound_batches(rows).where("not tried").select("lang", "text")
+               .mapInArrow(count, "number int, code long, n long")
+               .groupBy("number", "code").agg(F.sum("n").alias("n")).toArrow().sort_by("code"))
+    if not len(counted):
         return None
+    numbers, codes, seen = (counted.column(c).to_numpy() for c in ("number", "code", "n"))
     models = LanguageModels.from_counts({
-        name: (part["code"].to_numpy().view(np.uint64), part["n"].to_numpy())
-        for name, part in counted.groupby("lang")})
+        languages[k]: (codes[numbers == k].view(np.uint64), seen[numbers == k]) for k in np.unique(numbers)})
 
     def measure(raw, bounds):
         entropies, letters = models.entropies(raw, bounds)

@@ -27,6 +27,7 @@ from vitrine.sources.storage import materialize
 SLOTS, PER_ORDER = 96, 8  # one byte per slot; a sorted order begins at every eighth slot
 REACH = 8  # neighbours ahead in a sorted order
 SHARED = 3  # least shared prefix, in slots: 24 bits, by chance one pair in 16 million
+STRETCH = 100_000  # rows of a sorted order that are looked at together
 BROADCAST_IDS = 1_000_000
 _draw = np.random.default_rng(7)
 _FACTORS = _draw.integers(0, 2**32, SLOTS, dtype=np.uint32) | np.uint32(1)
@@ -77,33 +78,38 @@ def _rows(column: pa.Array) -> np.ndarray:
     return np.frombuffer(joined, np.uint8).reshape(-1, SLOTS)
 
 
-def _links(ids: np.ndarray, orders: np.ndarray, slots: np.ndarray, enough: int) -> np.ndarray:
-    """Pairs of row numbers in a stretch of a sorted order that agree in ``enough`` slots."""
-    if len(ids) < 2:
-        return np.zeros((2, 0), np.int64)
-    prefix = slots[:, :SHARED]
-    joined = (orders[1:] == orders[:-1]) & (prefix[1:] == prefix[:-1]).all(1)
-    region = np.concatenate([[0], np.cumsum(~joined)])
-    found = []
-    for ahead in range(1, min(REACH, len(ids) - 1) + 1):
+def _neighbours(region: np.ndarray, slots: np.ndarray, enough: int) -> np.ndarray:
+    """Pairs of rows at most ``REACH`` apart in one region that agree in ``enough`` slots."""
+    found = [np.zeros((2, 0), np.int64)]
+    for ahead in range(1, min(REACH, len(region) - 1) + 1):
         left = np.flatnonzero(region[ahead:] == region[:-ahead])
-        near = (slots[left] == slots[left + ahead]).sum(1) >= enough
-        found.append(np.stack([left[near], left[near] + ahead]))
-    sizes = np.bincount(region)
-    firsts = np.cumsum(sizes) - sizes
-    for big in np.flatnonzero(sizes > REACH + 1):
-        left = np.arange(firsts[big], firsts[big] + sizes[big])
-        while len(left) > 1:
-            # More than half of the copies keep any one slot of what they were copied from.
-            usual = np.sort(slots[left], 0)[len(left) // 2]
-            centre = left[(slots[left] == usual).sum(1).argmax()]
-            near = (slots[left] == slots[centre]).sum(1) >= enough
-            near[left == centre] = True
-            found.append(np.stack([np.full(near.sum(), centre), left[near]]))
-            left = left[~near]
+        near = left[(slots[left] == slots[left + ahead]).sum(1) >= enough]
+        found.append(np.stack([near, near + ahead]))
     return np.concatenate(found, 1)
 
 
+def _centres(rows: np.ndarray, slots: np.ndarray, enough: int, depth: int = SHARED) -> list[np.ndarray]:
+    """Pairs (centre, row) that tie the rows of a crowded region together.
+
+    The centre is the row nearest to the usual value of every slot: more than half of the copies
+    keep any one slot of what they were copied from. Rows away from it get a centre of their own,
+    and where a centre gathers few, the region is split by one slot more.
+    """
+    found = []
+    while len(rows) > REACH + 1:
+        usual = np.sort(slots[rows], 0)[len(rows) // 2]
+        centre = rows[(slots[rows] == usual).sum(1).argmax()]
+        near = (slots[rows] == slots[centre]).sum(1) >= enough
+        near[rows == centre] = True
+        found.append(np.stack([np.full(near.sum(), centre), rows[near]]))
+        few, rows = near.sum() < len(rows) // 8, rows[~near]
+        if few and depth < SLOTS:
+            for value in np.unique(slots[rows, depth]):
+                found += _centres(rows[slots[rows, depth] == value], slots, enough, depth + 1)
+            break
+    return found
+
+
 def find_candidates(classes: DataFrame, similarity: float) -> DataFrame:
     """Distinct pairs (a, b) of class ids whose signatures agree well enough.
 
@@ -123,22 +129,76 @@ def find_candidates(classes: DataFrame, similarity: float) -> DataFrame:
                          pa.binary(SLOTS), len(slots), [None, pa.py_buffer(turned)]).cast(pa.binary())],
                     names=["id", "first", "slots"])
 
+    def search(ids, orders, slots):
+        """Pairs within a stretch of a sorted order; centres of crowded regions that may go on beyond it."""
+        prefix = slots[:, :SHARED]
+        same = (orders[1:] == orders[:-1]) & (prefix[1:] == prefix[:-1]).all(1)
+        region = np.concatenate([[0], np.cumsum(~same)])
+        pairs, edge = [_neighbours(region, slots, enough)], []
+        sizes = np.bincount(region)
+        firsts = np.cumsum(sizes) - sizes
+        for crowded in np.flatnonzero(sizes > REACH + 1):
+            found = _centres(firsts[crowded] + np.arange(sizes[crowded]), slots, enough)
+            pairs += found
+            if crowded in (0, region[-1]):
+                edge += [stars[0, 0] for stars in found]
+        low, high = np.sort(ids[np.concatenate(pairs, 1)], 0)
+        apart = low != high
+        none = np.zeros(len(edge), np.int64)
+        return pa.RecordBatch.from_pydict({
+            "a": np.append(low[apart], ids[edge] if edge else none), "b": np.append(high[apart], none),
+            "first": np.append(np.full(apart.sum(), -1), orders[edge] if edge else none).astype(np.int32),
+            "slots": pa.array([None] * int(apart.sum()) + [slots[row].tobytes() for row in edge], pa.binary())})
+
     def scan(batches):
-        ids, orders = np.zeros(0, np.int64), np.zeros(0, np.int32)
-        slots = np.zeros((0, SLOTS), np.uint8)
+        held, size = [], 0
         for batch in batches:
-            ids = np.concatenate([ids[-REACH:], batch.column("id").to_numpy()])
-            orders = np.concatenate([orders[-REACH:], batch.column("first").to_numpy()])
-            slots = np.concatenate([slots[-REACH:], _rows(batch.column("slots"))])
-            pairs = ids[_links(ids, orders, slots, enough)]
-            low, high = pairs.min(0), pairs.max(0)
-            apart = low != high
-            yield pa.RecordBatch.from_arrays([pa.array(low[apart]), pa.array(high[apart])], names=["a", "b"])
+            held.append((batch.column("id").to_numpy(), batch.column("first").to_numpy(), _rows(batch.column("slots"))))
+            size += len(batch)
+            if size >= STRETCH:
+                stretch = [np.concatenate(parts) for parts in zip(*held)]
+                yield search(*stretch)
+                held, size = [tuple(part[-REACH:] for part in stretch)], 0
+        if size:
+            yield search(*[np.concatenate(parts) for parts in zip(*held)])
 
     parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (classes.select("id", "signature").mapInArrow(spread, "id long, first int, slots binary")
-            .repartitionByRange(parts, "first", "slots", "id").sortWithinPartitions("first", "slots", "id")
-            .mapInArrow(scan, "a long, b long").distinct())
+    found = materialize(
+        classes.select("id", "signature").mapInArrow(spread, "id long, first int, slots binary")
+        .repartitionByRange(parts, "first", "slots", "id").sortWithinPartitions("first", "slots", "id")
+        .mapInArrow(scan, "a long, b long, first int, slots binary"), "neighbours")
+    pairs = found.where("slots is null").select("a", "b")
+    centres = found.where("slots is not null").select("a", "first", "slots").collect()  # a few per partition
+    return (pairs.unionAll(_meet_centres(classes, centres, enough)) if centres else pairs).distinct()
+
+
+def _meet_centres(classes: DataFrame, centres: list, enough: int) -> DataFrame:
+    """Pairs of each class with the likeliest centre of every region that spans partitions.
+
+    The parts of such a region have centres of their own. This ties them together, and finds
+    those that only resemble a centre in another part.
+    """
+    regions: dict[tuple, list] = {}
+    for centre in centres:
+        slots = bytes(centre["slots"])
+        regions.setdefault((centre["first"], slots[:SHARED]), []).append((centre["a"], slots))
+
+    def meet(batches):
+        for batch in batches:
+            ids, slots = batch.column("id").to_numpy(), _rows(batch.column("signature"))
+            for (first, prefix), known in regions.items():
+                turned = np.roll(slots, -first, 1)
+                rows = np.flatnonzero((turned[:, :SHARED] == np.frombuffer(prefix, np.uint8)).all(1))
+                best, agreed = np.zeros(len(rows), np.int64), np.full(len(rows), enough - 1)
+                for centre, other in known:
+                    now = (turned[rows] == np.frombuffer(other, np.uint8)).sum(1)
+                    better = (now > agreed) & (ids[rows] != centre)
+                    best[better], agreed[better] = centre, now[better]
+                found = agreed >= enough
+                low, high = np.sort(np.stack([ids[rows[found]], best[found]]), 0)
+                yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
+
+    return classes.select("id", "signature").mapInArrow(meet, "a long, b long")
 
 
 def confirm_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:

@@ -22,7 +22,7 @@ from vitrine.llm.text_arrays import hash_spans, spread
 
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_END = "</w>"
-MOST_PIECES = 2_000_000  # kept per worker; then the store starts anew
+MOST_PIECES = 800_000  # kept per worker; then the store starts anew
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -70,8 +70,8 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.keys = np.zeros(1, np.uint64)
-        self.places = np.zeros(1, np.int64)  # of each key, in the order of arrival
-        self.starts, self.sizes = np.zeros(1, np.int64), np.zeros(1, np.int64)
+        self.places = np.zeros(1, np.int32)  # of each key, in the order of arrival
+        self.starts, self.sizes = np.zeros(1, np.int32), np.zeros(1, np.int32)
         self.stored = np.zeros(0, np.uint32)
 
     def encode_piece(self, piece: str) -> np.ndarray:
@@ -98,12 +98,12 @@ class PieceEncoder:
             data = raw.tobytes()
             found = [self.encode_piece(data[s:e].decode("utf-8"))
                      for s, e in zip(starts[firsts[new]].tolist(), ends[firsts[new]].tolist())]
-            sizes = np.array([len(ids) for ids in found])
-            self.starts = np.concatenate([self.starts, len(self.stored) + np.cumsum(sizes) - sizes])
+            sizes = np.array([len(ids) for ids in found], np.int32)
+            self.starts = np.concatenate([self.starts, len(self.stored) + np.cumsum(sizes, dtype=np.int32) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
             self.stored = np.concatenate([self.stored, *found])
             keys = np.concatenate([self.keys, hashes[new]])
-            places = np.concatenate([self.places, np.arange(len(self.starts) - len(new), len(self.starts))])
+            places = np.concatenate([self.places, np.arange(len(self.starts) - len(new), len(self.starts), dtype=np.int32)])
             order = np.argsort(keys, kind="stable")
             self.keys, self.places = keys[order], places[order]
             at = np.searchsorted(self.keys, hashes)

@@ -53,6 +53,17 @@ def blocks(column: pa.Array, max_bytes: int = 1 << 20,
         first = last
 
 
+def bound_batches(df: DataFrame, rows: int = 1000) -> DataFrame:
+    """``df``, whose session from now on hands Python at most ``rows`` rows at a time.
+
+    Spark's default of 10,000 whole texts would take up much of an executor's memory.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(setting)) <= rows:
+        df.sparkSession.conf.set(setting, str(rows))
+    return df
+
+
 def find_words(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and text number of every run without white space."""
     if not len(raw):
@@ -155,7 +166,7 @@ def map_columns(df: DataFrame, compute, text: str, schema: str, keep: list[str]
                     names=kept + added.names)
 
     columns = kept if text in kept else [*kept, text]
-    return df.select(*columns).mapInArrow(run, out)
+    return bound_batches(df).select(*columns).mapInArrow(run, out)
 
 
 def set_aside(docs: DataFrame, *used: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.llm.bpe import BYTE_LEVEL, chunk_ends
 from vitrine.llm.pieces import PieceEncoder, piece_encoder
-from vitrine.llm.text_arrays import blocks
+from vitrine.llm.text_arrays import blocks, bound_batches
 
 #: What is masked before training: e-mail addresses, and long hexadecimal keys.
 MASKS = {b"<email>": rb"[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+", b"<key>": rb"\b[0-9a-f]{32,}\b"}
@@ -110,7 +110,7 @@ def count_with_masks(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", te
                     names=["doc_id", "n_tokens", "n_edits", "n_tokens_masked", "bytes_encoded_again"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(
+    return bound_batches(docs).select(doc_id, text).mapInArrow(
         count, f"doc_id {kind}, n_tokens long, n_edits long, n_tokens_masked long, bytes_encoded_again long")
 
 

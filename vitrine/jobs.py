@@ -20,7 +20,7 @@ from vitrine.functions.cleaning import HEX32_PATTERN, UUID_PATTERN, normalize_id
 from vitrine.operators import sketches
 from vitrine.operators.dimensions import check_constraints
 from vitrine.operators.lookups import latest_by
-from vitrine.plans import analytics, forecast, reports
+from vitrine.plans import analytics, buyers, forecast, reports
 from vitrine.plans import warehouse as wh_plans
 from vitrine.plans.loaded import loaded_warehouse
 from vitrine.sources.raw import ORDER_COLUMN, RAW_COLUMNS, RawFiles
@@ -63,7 +63,9 @@ def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines resolved to keys, amounts parsed, lines missing ids quarantined."""
-    return loaded_warehouse(spark, source_dir).fact_order_items
+    w = loaded_warehouse(spark, source_dir)
+    return _published(spark, wh_plans.Load(w.fact_order_items, w.rejects["fact_order_items"]),
+                      "fact_order_items", ["missing_id"])
 
 
 def load_fact_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,6 +73,17 @@ def load_fact_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return loaded_warehouse(spark, source_dir).fact_delivery
 
 
+def load_fact_delivery_with_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The delivery fact with the seller of each order's last line."""
+    w, raw = loaded_warehouse(spark, source_dir), RawFiles(spark, source_dir)
+    context = wh_plans.order_context(raw["shop_orders"], raw["shoppers"], w.dim_customer)
+    load = wh_plans.build_fact_delivery(context, raw["reviews"], w.dim_date, with_seller=True,
+                                        order_lines=raw["order_lines"], dim_seller=w.dim_seller)
+    return _published(spark, load, "fact_delivery", []).select(
+        "order_id", "customer_key", "seller_key", "date_key_purchase", "date_key_estimated", "date_key_delivered",
+        "delivery_time_days", "is_late", "review_score", "review_comment_message")
+
+
 def upsert_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """dim_customer after applying the later customer delivery as a type-1 update."""
     raw = RawFiles(spark, source_dir)
@@ -255,6 +268,31 @@ def seller_on_time_rate(spark: SparkSession, source_dir: str) -> DataFrame:
                                          RawFiles(spark, source_dir)["order_lines"])
 
 
+def seller_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.seller_review_scores(loaded_warehouse(spark, source_dir),
+                                          RawFiles(spark, source_dir)["order_lines"])
+
+
+def review_terms_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.review_terms_by_score(loaded_warehouse(spark, source_dir))
+
+
+def repeat_buyer_rate_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return buyers.repeat_buyer_rate_by_state(loaded_warehouse(spark, source_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return buyers.customer_rfm_scores(loaded_warehouse(spark, source_dir))
+
+
+def categories_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return buyers.categories_bought_together(sales_extract(spark, source_dir))
+
+
+def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return buyers.sales_reconciliation(loaded_warehouse(spark, source_dir))
+
+
 def seller_revenue_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.seller_revenue_ranking(loaded_warehouse(spark, source_dir))
 
@@ -365,6 +403,10 @@ def revenue_leaders_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_leaders(sales_extract(spark, source_dir), "customer_state")
 
 
+def sales_chart_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_chart_data(sales_extract(spark, source_dir))
+
+
 def top_contributors(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_contributors(sales_extract(spark, source_dir))
 
@@ -523,7 +565,7 @@ def approx_delivery_days_median_by_state(spark: SparkSession, source_dir: str) -
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Products sold in the most order lines, from one pass of Misra-Gries summaries."""
+    """Products sold in the most order lines, from one pass with a frequent-items sketch."""
     lines = RawFiles(spark, source_dir)["order_lines"].select(normalize_id("product_id").alias("product_id"))
-    hh = sketches.heavy_hitters(lines, "product_id", top=20, k=1000, min_share=1 / 50)
+    hh = sketches.heavy_hitters(lines, "product_id", top=20, min_share=1 / 60)
     return hh.select(F.col("item").alias("product_id"), F.col("n").alias("lines"))

@@ -97,9 +97,10 @@ def check_constraints(primary: dict[str, tuple[DataFrame, str]],
                           .alias("violations"))
         parts.append(bad.select(F.lit(name).alias("constraint_name"), F.col("violations").cast("bigint")))
     for name, (child, c, parent, pk) in foreign.items():
-        orphans = (child.filter(F.col(c).isNotNull()).select(F.col(c).alias("_vt_fk"))
-                   .join(parent.select(F.col(pk).alias("_vt_fk")).distinct(), "_vt_fk", "left_anti"))
-        parts.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+        # Counted per key first, so that a key with many rows is one row of the join.
+        orphans = (child.filter(F.col(c).isNotNull()).groupBy(F.col(c).alias("_vt_fk")).agg(F.count("*").alias("n"))
+                   .join(parent.select(F.col(pk).alias("_vt_fk")), "_vt_fk", "left_anti"))
+        parts.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
                      .select(F.lit(name).alias("constraint_name"), "violations"))
     out = parts[0]
     for p in parts[1:]:

@@ -1,26 +1,14 @@
 """Approximate aggregates for dashboards at large scale.
 
-Distinct counts use mergeable HyperLogLog sketches (exact coupon lists while a
-group is small), quantiles use Spark's Greenwald-Khanna summaries, and heavy
-hitters use mergeable Misra-Gries summaries: each task keeps at most ``k``
-counters, so the shuffle carries ``k`` rows per task whatever the number of
-distinct values.
+Distinct counts use mergeable HyperLogLog sketches (exact coupon lists while a group is small),
+quantiles use Spark's Greenwald-Khanna summaries, and heavy hitters use frequent-items
+sketches, so each task ships a bounded summary whatever the number of distinct values.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-# The per-task summariser ships with the job (pickled by value), so executors
-# need pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # 2^14 registers: about 0.8% relative standard error.
 HLL_LOG_K = 14
@@ -40,54 +28,14 @@ def approx_quantiles(c: Column | str, quantiles: list[float], accuracy: int = QU
     return F.percentile_approx(col, quantiles, accuracy)
 
 
-_SUMMARY = StructType([StructField("item", StringType()), StructField("n", LongType())])
-
-
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            vc = batch["item"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
-        if counts is not None and len(counts):
-            counts = _reduce(counts, k)
-            yield pd.DataFrame({"item": counts.index.astype(str), "n": counts.values.astype("int64")})
-        # The task's row count travels as the counter of a null item.
-        yield pd.DataFrame({"item": pd.Series([None], dtype=object), "n": [rows]})
-
-    return summarise
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
-
-
-def heavy_hitters(df: DataFrame, item: str, top: int = 20, k: int = 1000,
-                  min_share: float | None = None) -> DataFrame:
-    """Items with the largest counts, estimated with Misra-Gries summaries.
+def heavy_hitters(df: DataFrame, item: str, top: int = 20, k: int = 10_000,
+                  min_share: float = 0.0) -> DataFrame:
+    """``item`` and ``n`` of the up to ``top`` most frequent non-null values, with estimated counts.
 
-    Each task summarises its rows with at most ``k`` counters; summaries merge
-    by adding counters. Every estimate undercounts by at most ``N / (k + 1)``,
-    so any item above ``N / (k + 1)`` survives. Returns ``item, n`` for the
-    ``top`` largest estimates; with ``min_share`` only items that may hold
-    that share of all rows (estimate at least ``N * min_share - N / (k + 1)``)
-    are kept, which drops every item far below it.
+    One pass with a mergeable frequent-items sketch of at most ``k`` counters per task. Only
+    values whose estimate reaches ``min_share`` of all counted rows are returned.
     """
-    items = df.select(F.col(item).cast("string").alias("item")).filter(F.col("item").isNotNull())
-    partial = items.mapInPandas(_misra_gries(k), _SUMMARY)
-    merged = partial.groupBy("item").agg(F.sum("n").alias("n")).cache()
-    found = merged.filter(F.col("item").isNotNull())
-    if min_share is not None:
-        total = merged.filter(F.col("item").isNull()).agg(F.sum("n")).scalar()
-        found = found.filter(F.col("n") >= total * (min_share - 1.0 / (k + 1)))
-    return found.orderBy(F.col("n").desc(), F.col("item")).limit(top)
+    found = df.where(F.col(item).isNotNull()).agg(
+        F.count("*").alias("total"), F.expr(f"approx_top_k(`{item}`, {top}, {k})").alias("found"))
+    return (found.select("total", F.explode("found").alias("f")).where(F.col("f.count") >= F.col("total") * min_share)
+            .select(F.col("f.item").alias("item"), F.col("f.count").alias("n")))

@@ -9,7 +9,7 @@ are pre-aggregated before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -19,6 +19,7 @@ from vitrine.operators.routing import above_average
 from vitrine.operators.windows import rank_by, top_k
 from vitrine.functions.cleaning import normalize_id
 from vitrine.plans.warehouse import Warehouse
+from vitrine.sources.storage import materialize
 
 REVENUE = DecimalType(28, 2)
 RATE = DecimalType(5, 2)
@@ -52,8 +53,16 @@ def sum_per_distinct(df: DataFrame, keys: list[str], value: str, unit: str, name
 def conditional_rate(df: DataFrame, keys: list[str], condition, total: str, hits: str, rate: str) -> DataFrame:
     """Row count, rows meeting ``condition`` and their percentage rounded half up to 2 decimals."""
     agg = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(total), F.count_if(condition).alias(hits))
-    pct = F.round(F.col(hits).cast(DecimalType(38, 10)) * 100 / F.col(total), 2).cast(RATE)
-    return agg.withColumn(rate, pct)
+    return agg.withColumn(rate, percentage(hits, total))
+
+
+def percentage(part: str, whole: str) -> Column:
+    """``part`` of ``whole`` in percent, the exact quotient rounded half up to 2 decimals.
+
+    Whole hundredths are counted in integers, since a decimal division would round first.
+    """
+    hundredths = F.expr(f"(20000 * {part} + {whole}) div (2 * nullif({whole}, 0))")
+    return (hundredths.cast(DecimalType(20, 0)) * F.lit("0.01").cast(DecimalType(3, 2))).cast(RATE)
 
 
 # --------------------------------------------------------------------------- item fact queries
@@ -113,11 +122,12 @@ def seller_revenue_ranking(wh: Warehouse) -> DataFrame:
     Sellers grow with the data, so the rank is computed with a distributed
     range-partitioned rank, not a single-task window.
     """
-    f = wh.fact_order_items.join(wh.dim_seller.select("seller_key", "seller_id"), "seller_key")
-    per = f.groupBy("seller_id").agg(F.sum("total_price").cast(REVENUE).alias("revenue"),
-                                     F.count_distinct("order_id").alias("orders"))
-    total = f.agg(F.sum("total_price").cast("double")).scalar()
-    per = per.withColumn("share", F.col("revenue").cast("double") / total * 100)
+    sums = wh.fact_order_items.groupBy("seller_key").agg(
+        F.sum("total_price").cast(REVENUE).alias("revenue"), F.count_distinct("order_id").alias("orders"))
+    per = materialize(sums.join(wh.dim_seller.select("seller_key", "seller_id"), "seller_key"), "sellers")
+    total = per.agg(F.sum("revenue").cast("double")).scalar()
+    per = per.select("seller_id", "revenue", "orders", (
+        F.col("revenue").cast("double") / F.when(total != 0, total) * 100).alias("share"))
     return global_rank(per, "revenue", "revenue_rank", descending=True, nulls_first=True)
 
 
@@ -203,14 +213,37 @@ def category_review_scores(wh: Warehouse) -> DataFrame:
         F.avg("review_score").alias("avg_score"))
 
 
-def seller_on_time_rate(wh: Warehouse, order_lines: DataFrame, order: str = "src_line") -> DataFrame:
-    """On-time rate per seller, each delivery credited to the seller of its last order line."""
+def _credited(wh: Warehouse, order_lines: DataFrame, order: str) -> DataFrame:
+    """Deliveries with the known seller of their order's last line."""
     lines = order_lines.select(F.col(order), normalize_id("order_id").alias("order_id"),
                                normalize_id("seller_id").alias("seller_id"))
     last_seller = latest_by(lines.filter(F.col("order_id").isNotNull()), "order_id", ["seller_id"], order)
-    credited = (wh.fact_delivery.select("order_id", "is_late")
-                .join(last_seller, "order_id")
-                .join(wh.dim_seller.select("seller_id", "seller_key"), "seller_id"))
-    out = conditional_rate(credited, ["seller_id", "seller_key"], ~F.col("is_late"),
+    return (wh.fact_delivery.select("order_id", "is_late", "review_score").join(last_seller, "order_id")
+            .join(wh.dim_seller.select("seller_id", "seller_key"), "seller_id"))
+
+
+def seller_review_scores(wh: Warehouse, order_lines: DataFrame, order: str = "src_line") -> DataFrame:
+    """Average review score per seller, each delivery credited to the seller of its last order line."""
+    return _credited(wh, order_lines, order).groupBy("seller_id").agg(
+        F.count("*").alias("deliveries"), F.count("review_score").alias("reviewed"),
+        F.avg("review_score").alias("avg_score"))
+
+
+def review_terms_by_score(wh: Warehouse) -> DataFrame:
+    """How often each word occurs in review messages, and the scores that go with it.
+
+    A word is a letter with the letters and marks that follow it, in lower case, and counts
+    once per order.
+    """
+    said = wh.fact_delivery.where("review_score is not null and review_comment_message is not null")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("review_comment_message"), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0))
+    return said.select("review_score", F.explode(words).alias("word")).groupBy("word").agg(
+        F.count("*").alias("reviews"), F.count_if(F.col("review_score") <= 2).alias("low_reviews"),
+        F.avg("review_score").alias("avg_score"))
+
+
+def seller_on_time_rate(wh: Warehouse, order_lines: DataFrame, order: str = "src_line") -> DataFrame:
+    """On-time rate per seller, each delivery credited to the seller of its last order line."""
+    out = conditional_rate(_credited(wh, order_lines, order), ["seller_id", "seller_key"], ~F.col("is_late"),
                            "total_deliveries", "on_time_deliveries", "on_time_rate")
     return out.select("seller_id", "seller_key", "total_deliveries", "on_time_deliveries", "on_time_rate")

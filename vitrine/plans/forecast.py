@@ -76,7 +76,7 @@ def next_period_features(features: DataFrame, by=()) -> DataFrame:
     """The feature row after each series' last: lags shift, stale features are copied."""
     keys = series_keys(by)
     last = features.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in features.columns if c not in keys]),
-                                                F.col("month_index")).alias("l"))
+                                                F.col("month_index")).alias("l")).where("l is not null")
     return last.select(
         *keys, (F.col("l.month_index") + 1).cast("int").alias("month_index"),
         ((F.col("l.month_of_year") % 12) + 1).cast("int").alias("month_of_year"),

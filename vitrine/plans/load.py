@@ -44,9 +44,7 @@ def run_load(spark: SparkSession, source_dir: str, location: str, reject_dir: st
         storage.publish_table(load.table, location, table)
         rejected = 0
         for name in REJECT_OUTPUTS.get(table, []):
-            path = f"{reject_dir}/{table}/{name}"
-            storage.write_rejects(load.rejects[name], path)
-            rejected += spark.read.options(sep=";", header=True).csv(path).count()
+            rejected += storage.write_rejects(load.rejects[name], f"{reject_dir}/{table}/{name}")
         report[table] = rejected
         return storage.read_table(spark, location, table)
 

@@ -9,6 +9,8 @@ with windows partitioned by the series key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from vitrine.functions.cleaning import year_month_label
 from vitrine.operators.windows import period_index, series_window, top_k
 from vitrine.plans.analytics import REVENUE
 from vitrine.plans.warehouse import Warehouse
+from vitrine.sources.storage import materialize
 
 BINS = 15
 
@@ -83,7 +86,7 @@ def overall_growth(series: DataFrame, value: str = "sales", by=()) -> DataFrame:
     s = indexed(series, by)
     first = F.min_by(F.struct(F.col("year_month"), F.col(value).cast("double").alias("v")), F.col("month_index"))
     last = F.max_by(F.struct(F.col("year_month"), F.col(value).cast("double").alias("v")), F.col("month_index"))
-    out = s.groupBy(*series_keys(by)).agg(first.alias("_f"), last.alias("_l"))
+    out = s.groupBy(*series_keys(by)).agg(first.alias("_f"), last.alias("_l")).where("_f is not null")
     return out.select(*series_keys(by), F.col("_f.year_month").alias("first_month"), F.col("_l.year_month").alias("last_month"),
                       F.col("_f.v").alias("first_sales"), F.col("_l.v").alias("last_sales"),
                       (F.try_divide(F.col("_l.v") - F.col("_f.v"), F.when(F.col("_f.v") != 0, F.col("_f.v"))) * 100)
@@ -99,7 +102,7 @@ def histogram(series: DataFrame, value: str = "sales", bins: int = BINS, by=())
     keys = series_keys(by)
     v = F.col(value).cast("double")
     data = series.select(*keys, v.alias("_v"))
-    rng = data.groupBy(*keys).agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"))
+    rng = data.groupBy(*keys).agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0")).where("_lo0 is not null")
     rng = rng.select(*keys,
                      F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
                      F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))
@@ -160,11 +163,11 @@ def period_growth(series: DataFrame, value: str = "sales", by=()) -> DataFrame:
 def share_of_total(extract: DataFrame, key: str, value: str = "total_price") -> DataFrame:
     """Revenue per group (nulls as 0) and its percentage of the whole extract.
 
-    The total is taken over every row, before any top-k cut; it is an
-    uncorrelated scalar subquery, computed once.
+    The total adds up all groups, before any top-k cut, so the extract is read once. The groups
+    are states or categories, few enough for one window.
     """
     per = extract.groupBy(key).agg(F.coalesce(F.sum(value), F.lit(0)).cast(REVENUE).alias("revenue"))
-    total = extract.agg(F.coalesce(F.sum(value), F.lit(0)).cast("double")).scalar()
+    total = F.sum("revenue").over(Window.partitionBy()).cast("double")
     share = F.col("revenue").cast("double") / F.when(total != 0, total) * 100
     return per.withColumn("share", share)
 
@@ -212,3 +215,30 @@ def business_insights(extract: DataFrame, series: DataFrame, currency: str = "R$
     )
     return row.select(F.explode(lines).alias("l")).select(F.col("l.line_no").cast("int").alias("line_no"),
                                                           F.col("l.text").alias("text"))
+
+
+def sales_chart_data(extract: DataFrame, k: int = 10) -> DataFrame:
+    """Every plotted value of the sales charts: trend, distribution, and the ``k`` top categories and states.
+
+    The extract is read once and kept at the grain of month, state and category.
+    """
+    series = materialize(monthly_series(extract), "monthly-series")
+    trend, stats = linear_trend(series), summary_stats(series).where("months > 0")
+    none = F.lit(None).cast("string")
+
+    def plotted(df: DataFrame, name: str, position, label, value: str) -> DataFrame:
+        return df.select(F.lit(name).alias("series"), position.cast("int").alias("position"), label.alias("label"),
+                         F.col(value).cast("double").alias("value"))
+
+    parts = [
+        plotted(trend, "sales", F.col("month_index"), F.col("year_month"), "sales"),
+        plotted(trend, "trend", F.col("month_index"), F.col("year_month"), "fitted"),
+        plotted(histogram(series), "distribution", F.col("bin"), none, "months"),
+        plotted(stats, "mean", F.lit(0), none, "mean_sales"),
+        plotted(stats, "median", F.lit(0), none, "median_sales"),
+    ]
+    groups = materialize(extract.groupBy("product_category_name", "customer_state").agg(
+        F.sum("total_price").alias("total_price")), "revenue-groups")
+    for name, key in (("top_categories", "product_category_name"), ("top_states", "customer_state")):
+        parts.append(plotted(revenue_leaders(groups, key, k), name, F.col("position"), F.col(key), "revenue"))
+    return reduce(DataFrame.unionByName, parts)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -136,12 +136,20 @@ def append_table(df: DataFrame, location: str, mapping: dict[str, str] | None =
 
 
 def write_rejects(df: DataFrame, path: str, columns: list[str] | None = None,
-                  encoding: str = "UTF-8") -> None:
-    """Overwrite a semicolon-separated, CRLF-terminated reject file with a header."""
-    out = df.select(*columns) if columns else df
+                  encoding: str = "UTF-8") -> int:
+    """Overwrite a semicolon-separated, CRLF-terminated reject file with a header.
+
+    Values are written as they are, surrounding white space included; a line feed inside one is
+    written as CRLF, which Spark's CSV reader turns back. Returns the number of
+    rows, counted on the way into the file, as a value may hold line breaks.
+    """
+    counted = Observation()
+    out = (df.select(*columns) if columns else df).observe(counted, F.count("*").alias("n"))
     (out.write.mode("overwrite")
-     .options(sep=";", header=True, lineSep="\r\n", encoding=encoding, quoteAll=False)
+     .options(sep=";", header=True, lineSep="\r\n", encoding=encoding, quoteAll=False, escape='"',
+              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
      .csv(path))
+    return counted.get["n"]
 
 
 def create_warehouse(spark: SparkSession, location: str, schemas: dict[str, StructType]) -> list[str]:

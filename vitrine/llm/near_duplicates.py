@@ -254,7 +254,7 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     found = same.join(groups, F.col("id") == F.col("node"), "left").select(
         "n_shingles", "digest", F.coalesce("component", "id").alias("component_id"))
     return (signed.drop("signature").join(found, ["n_shingles", "digest"], "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+            .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 

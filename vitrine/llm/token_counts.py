@@ -21,9 +21,21 @@ from vitrine.llm.pieces import PieceEncoder, piece_encoder
 from vitrine.llm.text_arrays import blocks, bound_batches
 
 #: What is masked before training: e-mail addresses, and long hexadecimal keys.
-MASKS = {b"<email>": rb"[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+", b"<key>": rb"\b[0-9a-f]{32,}\b"}
-_MASKED = re.compile(b"|".join(b"(%s)" % pattern for pattern in MASKS.values()))
-_NAMES = list(MASKS)
+MASKS = {"email": rb"[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+", "key": rb"\b[0-9a-f]{32,}\b"}
+
+
+def _any_of(names: Iterable[str]) -> re.Pattern[bytes]:
+    return re.compile(b"|".join(b"(?P<%s>%s)" % (name.encode(), MASKS[name]) for name in names))
+
+
+_ALL_MASKS, _KEY_MASK = _any_of(MASKS), _any_of(["key"])
+
+
+def mask_edits(data: bytes) -> list[tuple[int, int, bytes]]:
+    """The edits that mask a text: start, stop and the name that takes their place."""
+    # The search for addresses is slow, and a text without an at sign has none.
+    pattern = _ALL_MASKS if b"@" in data else _KEY_MASK
+    return [(m.start(), m.end(), b"<%s>" % m.lastgroup.encode()) for m in pattern.finditer(data)]
 
 
 class CountTree:
@@ -99,7 +111,7 @@ def count_with_masks(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", te
                 after, edits, again = before.copy(), np.zeros_like(before), np.zeros_like(before)
                 for row in range(last - first):
                     data = raw[bounds[row]:bounds[row + 1]].tobytes()
-                    found = [(m.start(), m.end(), _NAMES[m.lastindex - 1]) for m in _MASKED.finditer(data)]
+                    found = mask_edits(data)
                     if found:
                         own = slice(borders[row], borders[row + 1])
                         tree = CountTree(sizes[own])

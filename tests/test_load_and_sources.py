@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from compare import same_rows
+from vitrine.plans import warehouse as wh_plans
 from vitrine.plans.load import run_load
 from vitrine.sources import storage
 from vitrine.sources.raw import RAW_COLUMNS, raw_schema, read_csv
@@ -30,6 +33,21 @@ def test_rerun_replaces_tables_without_copies(spark, small_dir, scratch):
     assert os.path.isdir(f"{location}/_rejects/dim_seller/duplicate_id".removeprefix("file:"))
 
 
+def test_a_load_that_stops_part_way_leaves_the_old_warehouse(spark, small_dir, odd_dir, scratch, monkeypatch):
+    location = f"{scratch}/warehouse"
+    run_load(spark, small_dir, location)
+    before = _tables(spark, location)
+
+    def stop(*_args, **_kwargs):
+        raise RuntimeError("stopped after the dimensions")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(wh_plans, "build_fact_delivery", stop)
+        with pytest.raises(RuntimeError, match="stopped after"):
+            run_load(spark, odd_dir, location)
+    assert _tables(spark, location) == before
+
+
 def test_create_warehouse_keeps_existing_tables(spark, scratch):
     from vitrine.plans.warehouse import SCHEMAS
     location = f"{scratch}/empty"

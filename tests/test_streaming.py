@@ -7,12 +7,14 @@ restarts from the checkpoint, then compares with the batch load.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
 from vitrine.plans import warehouse as wh
 from vitrine.plans.loaded import loaded_warehouse
 from vitrine.sources.raw import RawFiles
+from vitrine.sources.storage import read_table
 from vitrine.streaming import loads
 
 
@@ -38,7 +40,7 @@ def _stage(df, spark, scratch, name):
 
 def _arrive(parts, folder, upto, start=0):
     for i in range(start, upto):
-        parts[i].coalesce(1).write.parquet(f"{folder}/part-{i:04d}")
+        parts[i].repartition(2).write.parquet(f"{folder}/part-{i:04d}")
 
 
 def test_latest_review_stream_equals_batch(spark, small_dir, scratch):
@@ -81,17 +83,16 @@ def test_fact_and_monthly_streams_equal_batch(spark, small_dir, scratch):
     assert ok, msg
 
 
-def test_customer_upsert_stream_equals_batch(spark, small_dir, scratch):
+@pytest.mark.parametrize("files", [1, 3, 8])
+def test_customer_deliveries_of_any_number_of_files_equal_batch(spark, small_dir, scratch, files):
     raw = RawFiles(spark, small_dir)
-    inbox, location, ckpt = f"{scratch}/in", f"{scratch}/wh", f"{scratch}/ckpt"
-    raw["shoppers"].coalesce(1).write.parquet(f"{inbox}/part-0000")
-    loads.start_customer_upserts(loads.raw_stream(spark, f"{inbox}/*", "shoppers"), location, ckpt).awaitTermination()
-    first = wh.build_dim_customer(raw["shoppers"]).table
-    from vitrine.sources.storage import read_table
-    ok, msg = same_rows(read_table(spark, location, "dim_customer").collect(), first.collect())
-    assert ok, msg
-    raw["shopper_updates"].coalesce(1).write.parquet(f"{inbox}/part-0001")
-    loads.start_customer_upserts(loads.raw_stream(spark, f"{inbox}/*", "shoppers"), location, ckpt).awaitTermination()
-    expected = wh.upsert_dim_customer(first, raw["shopper_updates"]).table
-    ok, msg = same_rows(read_table(spark, location, "dim_customer").collect(), expected.collect())
-    assert ok, msg
+    notices, location, ckpt = f"{scratch}/notices", f"{scratch}/wh", f"{scratch}/ckpt"
+    expected = wh.build_dim_customer(raw["shoppers"]).table
+    for name in ("shoppers", "shopper_updates"):
+        raw[name].repartition(files).write.parquet(f"{scratch}/{name}")
+        loads.announce_delivery(spark, f"{scratch}/{name}", notices)
+        loads.start_customer_upserts(loads.delivery_stream(spark, notices), location, ckpt).awaitTermination()
+        if name == "shopper_updates":
+            expected = wh.upsert_dim_customer(expected, raw[name]).table
+        ok, msg = same_rows(read_table(spark, location, "dim_customer").collect(), expected.collect())
+        assert ok, msg

@@ -1,10 +1,10 @@
 """The warehouse load as one restartable job.
 
-Order: create the tables if absent, publish the calendar and the three
-dimensions, then build both facts from the *published* dimensions, write the
-reject files and audit the constraints. Each table is published as a new
-snapshot followed by a pointer swap, so a run stopped part-way leaves the
-previous tables in place and a rerun replaces, never appends.
+Order: write the calendar and the three dimensions, then build both facts from
+the *written* dimensions, write the reject files and audit the constraints. Only
+then do all six tables become current, in one step. A run stopped part-way, or
+one that breaks a constraint, leaves the previous warehouse in place, and a
+rerun replaces, never appends.
 """
 
 from __future__ import annotations
@@ -33,37 +33,39 @@ def run_load(spark: SparkSession, source_dir: str, location: str, reject_dir: st
     """Load every table from the raw files under ``source_dir`` into ``location``.
 
     Returns ``table_name, row_count, rejected_rows`` for the six tables. When
-    ``audit`` is set, a constraint violation raises an error after loading.
+    ``audit`` is set, a constraint violation raises an error and nothing is published.
     """
     reject_dir = reject_dir or f"{location.rstrip('/')}/_rejects"
-    storage.create_warehouse(spark, location, wh_plans.SCHEMAS)
     raw = RawFiles(spark, source_dir)
     report: dict[str, int] = {}
+    snapshots: dict[str, str] = {}
 
-    def publish(table: str, load: wh_plans.Load) -> DataFrame:
-        storage.publish_table(load.table, location, table)
+    def write(table: str, load: wh_plans.Load) -> DataFrame:
+        snapshots[table] = storage.write_snapshot(load.table, location, table)
         rejected = 0
         for name in REJECT_OUTPUTS.get(table, []):
             rejected += storage.write_rejects(load.rejects[name], f"{reject_dir}/{table}/{name}")
         report[table] = rejected
-        return storage.read_table(spark, location, table)
+        return spark.read.parquet(f"{storage.table_path(location, table)}/{snapshots[table]}")
 
     sources = {name: raw[name] for name in ("shoppers", "sellers", "products", "shop_orders",
                                             "order_lines", "reviews")}
-    # Calendar and dimensions first (side by side), then both facts from the published dimensions.
+    # Calendar and dimensions first (side by side), then both facts from the written dimensions.
     dim_date, dim_customer, dim_seller, dim_product = wh_plans.run_concurrently([
-        lambda: publish("dim_date", wh_plans.Load(wh_plans.build_dim_date(spark))),
-        lambda: publish("dim_customer", wh_plans.build_dim_customer(sources["shoppers"])),
-        lambda: publish("dim_seller", wh_plans.build_dim_seller(sources["sellers"])),
-        lambda: publish("dim_product", wh_plans.build_dim_product(sources["products"])),
+        lambda: write("dim_date", wh_plans.Load(wh_plans.build_dim_date(spark))),
+        lambda: write("dim_customer", wh_plans.build_dim_customer(sources["shoppers"])),
+        lambda: write("dim_seller", wh_plans.build_dim_seller(sources["sellers"])),
+        lambda: write("dim_product", wh_plans.build_dim_product(sources["products"])),
     ])
-    context = wh_plans.order_context(sources["shop_orders"], sources["shoppers"], dim_customer)
+    # Stored, as the item fact, its rejects and the delivery fact all read it.
+    context = storage.materialize(
+        wh_plans.order_context(sources["shop_orders"], sources["shoppers"], dim_customer), "order-context")
     items = wh_plans.build_fact_order_items(sources["order_lines"], context, dim_seller, dim_product, dim_date,
                                             seller_rows=dim_seller.count(), product_rows=dim_product.count())
     delivery = wh_plans.build_fact_delivery(context, sources["reviews"], dim_date)
     fact_items, fact_delivery = wh_plans.run_concurrently([
-        lambda: publish("fact_order_items", items),
-        lambda: publish("fact_delivery", delivery),
+        lambda: write("fact_order_items", items),
+        lambda: write("fact_delivery", delivery),
     ])
 
     tables = {"dim_date": dim_date, "dim_customer": dim_customer, "dim_seller": dim_seller,
@@ -73,6 +75,7 @@ def run_load(spark: SparkSession, source_dir: str, location: str, reject_dir: st
         loaded = wh_plans.Warehouse(rejects={}, **tables)
         bad = audit_constraints(loaded).filter("violations > 0").collect()
         if bad:
-            raise RuntimeError(f"constraint violations after load: {[(r[0], r[1]) for r in bad]}")
+            raise RuntimeError(f"constraint violations, nothing published: {[(r[0], r[1]) for r in bad]}")
+    storage.publish_snapshots(spark, location, snapshots)
     rows = [(name, df.count(), report.get(name, 0)) for name, df in tables.items()]
     return spark.createDataFrame(rows, REPORT_SCHEMA)

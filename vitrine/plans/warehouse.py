@@ -336,8 +336,8 @@ def build_warehouse(raw: RawFiles, materialize_tables=None) -> Warehouse:
     """Load calendar, dimensions, then facts from raw tables.
 
     ``materialize_tables`` (a function of DataFrame and name returning a
-    DataFrame) stores each dimension before the facts read it, so the facts'
-    joins read stored dimensions rather than recomputing them.
+    DataFrame) stores each dimension and the order context before the facts
+    read them, so the facts' joins do not compute them again.
     """
     store = materialize_tables or (lambda df, name: df)
     spark = raw.spark
@@ -355,7 +355,7 @@ def build_warehouse(raw: RawFiles, materialize_tables=None) -> Warehouse:
         lambda: dimension(build_dim_seller, "sellers", "dim_seller"),
         lambda: dimension(build_dim_product, "products", "dim_product"),
     ])
-    context = order_context(sources["shop_orders"], sources["shoppers"], dim_customer)
+    context = store(order_context(sources["shop_orders"], sources["shoppers"], dim_customer), "order-context")
     seller_rows, product_rows = run_concurrently([dim_seller.count, dim_product.count])
     items = build_fact_order_items(sources["order_lines"], context, dim_seller, dim_product, dim_date,
                                    seller_rows=seller_rows, product_rows=product_rows)

@@ -1,13 +1,14 @@
 """Warehouse storage: materialised intermediates, table snapshots and sinks.
 
 Tables are Parquet folders. A table is published by writing a new snapshot
-folder and then replacing a small pointer file, so a reader never sees a
-half-written table and a rerun never appends a second copy.
+folder and then a new manifest, a small file that names the current snapshot of
+every table of the warehouse. A reader never sees a half-written table, tables
+published together change together, and a rerun never appends a second copy.
 """
 
 from __future__ import annotations
 
-import os
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from vitrine.session import scratch_path
 
-POINTER_FILE = "_CURRENT"
+MANIFESTS = "_manifests"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -32,56 +33,25 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    local = _local(path)
-    if local is not None:
-        if not os.path.exists(local):
-            return None
-        with open(local, encoding="utf-8") as fh:
-            return fh.read().strip()
-    fs, hpath = _hadoop_fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
+def _newest_manifest(spark: SparkSession, location: str) -> tuple[int, dict[str, str]]:
+    """Number of the newest manifest and its snapshot folder per table; 0 and none without one."""
+    fs, folder = _hadoop_fs(spark, f"{location.rstrip('/')}/{MANIFESTS}")
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    number = max((int(name) for name in names if name.isdigit()), default=0)
+    if not number:
+        return 0, {}
+    java = spark.sparkContext._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(
+        fs.open(_hadoop_fs(spark, f"{folder}/{number}")[1]), "UTF-8"))
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return (reader.readLine() or "").strip()
+        return number, json.loads(reader.readLine())
     finally:
-        stream.close()
-
-
-def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    local = _local(path)
-    if local is not None:
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        tmp = f"{local}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(text + "\n")
-        os.replace(tmp, local)
-        return
-    fs, hpath = _hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray((text + "\n").encode("utf-8")))
-    finally:
-        out.close()
-    fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+        reader.close()
 
 
 def table_path(location: str, table: str) -> str:
@@ -90,23 +60,44 @@ def table_path(location: str, table: str) -> str:
 
 def current_snapshot(spark: SparkSession, location: str, table: str) -> str | None:
     """Folder of the published snapshot of ``table``, or None when there is none."""
-    name = _read_text(spark, f"{table_path(location, table)}/{POINTER_FILE}")
+    name = _newest_manifest(spark, location)[1].get(table)
     return f"{table_path(location, table)}/{name}" if name else None
 
 
-def publish_table(df: DataFrame, location: str, table: str, snapshot: str | None = None) -> str:
-    """Write ``df`` as a new snapshot of ``table`` and make it current.
+def write_snapshot(df: DataFrame, location: str, table: str, snapshot: str | None = None) -> str:
+    """Write ``df`` as a snapshot of ``table`` that no reader sees yet; the name of its folder.
 
-    ``snapshot`` names the folder; a replay with the same name rewrites the
-    same folder, which makes a retried step idempotent. The pointer moves only
-    after the write has committed.
+    A replay with the same ``snapshot`` rewrites the same folder, which makes a
+    retried step idempotent.
     """
-    spark = df.sparkSession
     name = snapshot or f"snapshot-{uuid.uuid4().hex}"
-    path = f"{table_path(location, table)}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    _write_text_atomic(spark, f"{table_path(location, table)}/{POINTER_FILE}", name)
-    return path
+    df.write.mode("overwrite").parquet(f"{table_path(location, table)}/{name}")
+    return name
+
+
+def publish_snapshots(spark: SparkSession, location: str, snapshots: dict[str, str]) -> None:
+    """Make the written ``snapshots`` (table to folder name) current, all at the same moment.
+
+    The manifest appears under its number by a rename, so it is whole or absent.
+    A warehouse has one writer at a time; older snapshots stay for running readers.
+    """
+    number, current = _newest_manifest(spark, location)
+    folder = f"{location.rstrip('/')}/{MANIFESTS}"
+    fs, written = _hadoop_fs(spark, f"{folder}/{uuid.uuid4().hex}.tmp")
+    out = fs.create(written, True)
+    try:
+        out.write(bytearray((json.dumps(current | snapshots) + "\n").encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(written, _hadoop_fs(spark, f"{folder}/{number + 1}")[1]):
+        raise RuntimeError(f"another writer published to {location} at the same time")
+
+
+def publish_table(df: DataFrame, location: str, table: str, snapshot: str | None = None) -> str:
+    """Write ``df`` as a new snapshot of ``table``, make it current and return its folder."""
+    name = write_snapshot(df, location, table, snapshot)
+    publish_snapshots(df.sparkSession, location, {table: name})
+    return f"{table_path(location, table)}/{name}"
 
 
 def read_table(spark: SparkSession, location: str, table: str | None = None,
@@ -157,9 +148,9 @@ def create_warehouse(spark: SparkSession, location: str, schemas: dict[str, Stru
 
     Returns the names of the tables created by this call.
     """
-    created = []
-    for table, schema in schemas.items():
-        if current_snapshot(spark, location, table) is None:
-            publish_table(spark.createDataFrame([], schema), location, table, snapshot="empty")
-            created.append(table)
-    return created
+    existing = _newest_manifest(spark, location)[1]
+    created = {table: write_snapshot(spark.createDataFrame([], schema), location, table, "empty")
+               for table, schema in schemas.items() if table not in existing}
+    if created:
+        publish_snapshots(spark, location, created)
+    return list(created)

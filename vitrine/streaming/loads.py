@@ -21,14 +21,29 @@ from vitrine.sources.raw import ORDER_COLUMN, raw_schema
 from vitrine.sources.storage import materialize
 
 BATCH = "batch_id"
+# What announces a delivery: the folder that holds its files, however many.
+NOTICE = "folder string"
 
 
-def raw_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw files of table ``name`` arriving in ``folder`` (Parquet), all columns as text."""
+def raw_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """Raw files of table ``name`` arriving in ``folder`` (Parquet), all columns as text.
+
+    The loads give the same tables however the rows are spread over files and batches.
+    """
     return (spark.readStream.schema(raw_schema(name)).option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
 
 
+def announce_delivery(spark: SparkSession, folder: str, notices: str) -> None:
+    """Tell the streams that watch ``notices`` that the delivery in ``folder`` is complete."""
+    spark.createDataFrame([(folder,)], NOTICE).coalesce(1).write.mode("append").json(notices)
+
+
+def delivery_stream(spark: SparkSession, notices: str) -> DataFrame:
+    """Announced deliveries, one per micro-batch in order of their announcement."""
+    return spark.readStream.schema(NOTICE).option("maxFilesPerTrigger", 1).json(notices)
+
+
 def _run(writer, trigger_available_now: bool) -> StreamingQuery:
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
@@ -179,11 +194,13 @@ def read_latest_review(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_customer_upserts(deliveries: DataFrame, location: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Apply each arriving customer delivery to dim_customer as a type-1 upsert.
+    """Apply each announced customer delivery to dim_customer as a type-1 upsert.
 
-    Read the deliveries one file per micro-batch. Batch ``n`` starts from the
-    snapshot written by batch ``n - 1`` and writes snapshot ``batch-n``, so a
-    replayed batch recomputes the same snapshot; keys once issued never change.
+    ``deliveries`` comes from :func:`delivery_stream`. A delivery is read as a
+    whole and in parallel, so the number of its files changes nothing. Batch
+    ``n`` starts from the snapshot written by batch ``n - 1`` and writes snapshot
+    ``batch-n``, so a replayed batch recomputes the same snapshot; keys once
+    issued never change.
     """
     spark = deliveries.sparkSession
 
@@ -193,7 +210,9 @@ def start_customer_upserts(deliveries: DataFrame, location: str, checkpoint: str
             current = spark.read.parquet(previous)
         else:
             current = spark.createDataFrame([], wh_plans.SCHEMAS["dim_customer"])
-        load = wh_plans.upsert_dim_customer(current, batch)
+        folders = [notice.folder for notice in batch.collect()]  # one small row per delivery
+        delivery = spark.read.schema(raw_schema("shoppers")).parquet(*folders)
+        load = wh_plans.upsert_dim_customer(current, delivery)
         storage.publish_table(load.table, location, "dim_customer", snapshot=f"batch-{batch_id}")
         load.rejects["missing_unique_id"].write.mode("overwrite").parquet(
             _batch_path(f"{location}/_rejects/dim_customer", batch_id))

@@ -147,6 +147,21 @@ def test_counts_follow_edits(byte_level):
         assert tree.total == len(tokenizer.encode(text[:start] + new + text[stop:], add_special_tokens=False).ids)
 
 
+def test_masked_counts_are_those_of_the_masked_text(spark, byte_level):
+    tokenizer, key = Tokenizer.from_file(byte_level), "0123456789abcdef" * 2
+    # Made-up addresses and keys.
+    texts = [None, "", "no mask", f"key {key}.", f"{key}0 and a.b+c@mail.example.org, x@y", "a@b.c d@e.f", "é@ü.de " + "x" * 90 + "@b.cd"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in token_counts.count_with_masks(rows, byte_level).collect():
+        text = texts[row["doc_id"]] or ""
+        data, edits = text.encode(), 0
+        for name, pattern in token_counts.MASKS.items():
+            data, found = re.subn(pattern, b"<%s>" % name.encode(), data)
+            edits += found
+        counts = [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in (text, data.decode())]
+        assert [row["n_tokens"], row["n_tokens_masked"], row["n_edits"]] == [*counts, edits], text
+
+
 def test_packing_keeps_every_id_in_place(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.WORD_LEVEL)
     tokenizer = Tokenizer.from_file(path)

@@ -113,6 +113,17 @@ def test_near_duplicates_match_all_pairs(docs):
             assert (row["n_shingles"], row["component_id"]) == (len(sets[row["doc_id"]]), group[row["doc_id"]])
 
 
+def test_close_pairs_are_found_in_a_family_of_looser_ones(spark):
+    """Made-up forms with a similarity of 0.76, each with one copy that is 0.86 like it."""
+    form, rows = [f"form{i}" for i in range(260)], []
+    for number in range(700):
+        own = [f"own{number}x{i}" for i in range(41)]
+        new = [f"new{number}x{i}" for i in range(22)]
+        rows += [(number, " ".join(form + own)), (number + 1000, " ".join(form + own[:19] + new))]
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {doc_id: doc_id % 1000 for doc_id, _ in rows}
+
+
 def test_repeated_passages_stay_once(docs):
     got = {r["doc_id"]: r for r in chunk_dedup.remove_repeats(docs).where("doc_id is not null").collect()}
     last = sorted(got)[-4:]

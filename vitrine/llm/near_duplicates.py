@@ -1,15 +1,16 @@
 """Near-duplicate documents by MinHash signatures in an LSH forest.
 
 Documents are compared by their sets of 5-word shingles. Equal sets are one class from the
-start, whatever their number. One signature per class is then sorted in several orders, each
-beginning at another part of the signature; similar documents share long prefixes in some
-order and so stand next to each other. How deep a shared prefix has to be follows from how
-crowded its region is: neighbours in a crowded region are those with the longest prefixes,
-and every document of such a region is also compared with the region's centre, so that a
-large group of copies hangs together without comparing all its pairs.
-
-Candidates that the signatures find plausible are confirmed on the whole shingle sets, and
-groups are the connected components of the confirmed links.
+start, whatever their number. One signature per class is then read in several orders, each
+beginning at another part of the signature; similar documents share the first slots of some
+order, which makes them members of one region. The members of a region are all compared with
+each other. A large region is dealt into shares, and each pair of shares is compared by
+itself, so that no region is one task's work and no pair is left out.
+
+Pairs that the signatures find plausible are confirmed on the whole shingle sets. Where nearly
+all pairs of a region are plausible, as among the copies of one form, its shingle sets are
+compared together instead, which gives the links that hold the region together without a row
+for each pair. Groups are the connected components of the confirmed links.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from vitrine.llm.text_arrays import (LOWER, blocks, find_words, hash_spans, keye
                                      restore, set_aside, shingles)
 from vitrine.sources.storage import materialize
 
-SLOTS, PER_ORDER = 96, 8  # one byte per slot; a sorted order begins at every eighth slot
-REACH = 8  # neighbours ahead in a sorted order
-SHARED = 3  # least shared prefix, in slots: 24 bits, by chance one pair in 16 million
-STRETCH = 100_000  # rows of a sorted order that are looked at together
+SLOTS, PER_ORDER = 96, 8  # one byte per slot; an order begins at every eighth slot
+SHARED = 3  # slots that a region shares: 24 bits, by chance one pair in 16 million
+CROWD = 1000  # rows that are compared whole; a larger region is dealt into shares of half as many
+PAIRS = 8  # plausible pairs a row, above which a region's shingle sets are compared together
+STRETCH = 100_000  # rows whose regions are looked at together
 BROADCAST_IDS = 1_000_000
 _draw = np.random.default_rng(7)
 _FACTORS = _draw.integers(0, 2**32, SLOTS, dtype=np.uint32) | np.uint32(1)
@@ -78,138 +80,152 @@ def _rows(column: pa.Array) -> np.ndarray:
     return np.frombuffer(joined, np.uint8).reshape(-1, SLOTS)
 
 
-def _neighbours(region: np.ndarray, slots: np.ndarray, enough: int) -> np.ndarray:
-    """Pairs of rows at most ``REACH`` apart in one region that agree in ``enough`` slots."""
-    found = [np.zeros((2, 0), np.int64)]
-    for ahead in range(1, min(REACH, len(region) - 1) + 1):
-        left = np.flatnonzero(region[ahead:] == region[:-ahead])
-        near = left[(slots[left] == slots[left + ahead]).sum(1) >= enough]
-        found.append(np.stack([near, near + ahead]))
-    return np.concatenate(found, 1)
-
+def _plausible_pairs(slots: np.ndarray, enough: int) -> np.ndarray:
+    """All pairs of rows that agree in ``enough`` slots."""
+    agreed = np.zeros((len(slots), len(slots)), np.uint8)
+    for slot in np.ascontiguousarray(slots.T):
+        agreed += slot[:, None] == slot
+    return np.stack(np.nonzero(np.triu(agreed >= enough, 1)))
 
-def _centres(rows: np.ndarray, slots: np.ndarray, enough: int, depth: int = SHARED) -> list[np.ndarray]:
-    """Pairs (centre, row) that tie the rows of a crowded region together.
 
-    The centre is the row nearest to the usual value of every slot: more than half of the copies
-    keep any one slot of what they were copied from. Rows away from it get a centre of their own,
-    and where a centre gathers few, the region is split by one slot more.
-    """
-    found = []
-    while len(rows) > REACH + 1:
-        usual = np.sort(slots[rows], 0)[len(rows) // 2]
-        centre = rows[(slots[rows] == usual).sum(1).argmax()]
-        near = (slots[rows] == slots[centre]).sum(1) >= enough
-        near[rows == centre] = True
-        found.append(np.stack([np.full(near.sum(), centre), rows[near]]))
-        few, rows = near.sum() < len(rows) // 8, rows[~near]
-        if few and depth < SLOTS:
-            for value in np.unique(slots[rows, depth]):
-                found += _centres(rows[slots[rows, depth] == value], slots, enough, depth + 1)
-            break
-    return found
-
-
-def find_candidates(classes: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs (a, b) of class ids whose signatures agree well enough.
-
-    ``classes`` has ``id`` and ``signature``. Partitions are ranges of the sorted orders with
-    the id as the last key, so that no crowded region is one task's work.
+def _compare_regions(regions: np.ndarray, ids: np.ndarray, slots: np.ndarray, enough: int) -> pa.RecordBatch:
+    """Plausible pairs (a, b) of each region, or its members (a, a, region) where pairs abound."""
+    firsts = np.flatnonzero(np.append(True, regions[1:] != regions[:-1]))
+    sizes = np.diff(np.append(firsts, len(regions)))
+    small = np.repeat(sizes <= 2 * PAIRS + 1, sizes)
+    pairs, members = [np.zeros((2, 0), np.int64)], [np.zeros(0, np.int64)]
+    for ahead in range(1, min(2 * PAIRS, len(regions) - 1) + 1):
+        left = np.flatnonzero((regions[ahead:] == regions[:-ahead]) & small[ahead:])
+        near = left[(slots[left] == slots[left + ahead]).sum(1) >= enough]
+        pairs.append(np.stack([near, near + ahead]))
+    for first, size in zip(firsts, sizes):
+        if size > 2 * PAIRS + 1:
+            found = first + _plausible_pairs(slots[first:first + size], enough)
+            if found.shape[1] <= PAIRS * size:
+                pairs.append(found)
+            else:
+                members.append(np.unique(found))
+    low, high = np.sort(ids[np.concatenate(pairs, 1)], 0)
+    members = np.concatenate(members)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.append(low, ids[members])), pa.array(np.append(high, ids[members])),
+         pa.concat_arrays([pa.nulls(len(low), pa.int64()), pa.array(regions[members])])],
+        names=["a", "b", "region"])
+
+
+def find_candidates(classes: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs (a, b) of class ids whose signatures agree well enough, and crowds (region, id).
+
+    ``classes`` has ``id`` and ``signature``. In a crowd most pairs are plausible; they are not
+    among the pairs. A crowd has about ``CROWD`` members at most.
     """
     enough = int(SLOTS * similarity - 3.6 * np.sqrt(SLOTS * similarity * (1 - similarity)))
-
-    def spread(batches):
-        for batch in batches:
-            slots = _rows(batch.column("signature"))
-            for first in range(0, SLOTS, PER_ORDER):
-                turned = np.ascontiguousarray(np.roll(slots, -first, 1))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(np.full(len(slots), first, np.int32)),
-                     pa.FixedSizeBinaryArray.from_buffers(
-                         pa.binary(SLOTS), len(slots), [None, pa.py_buffer(turned)]).cast(pa.binary())],
-                    names=["id", "first", "slots"])
-
-    def search(ids, orders, slots):
-        """Pairs within a stretch of a sorted order; centres of crowded regions that may go on beyond it."""
-        prefix = slots[:, :SHARED]
-        same = (orders[1:] == orders[:-1]) & (prefix[1:] == prefix[:-1]).all(1)
-        region = np.concatenate([[0], np.cumsum(~same)])
-        pairs, edge = [_neighbours(region, slots, enough)], []
-        sizes = np.bincount(region)
-        firsts = np.cumsum(sizes) - sizes
-        for crowded in np.flatnonzero(sizes > REACH + 1):
-            found = _centres(firsts[crowded] + np.arange(sizes[crowded]), slots, enough)
-            pairs += found
-            if crowded in (0, region[-1]):
-                edge += [stars[0, 0] for stars in found]
-        low, high = np.sort(ids[np.concatenate(pairs, 1)], 0)
-        apart = low != high
-        none = np.zeros(len(edge), np.int64)
-        return pa.RecordBatch.from_pydict({
-            "a": np.append(low[apart], ids[edge] if edge else none), "b": np.append(high[apart], none),
-            "first": np.append(np.full(apart.sum(), -1), orders[edge] if edge else none).astype(np.int32),
-            "slots": pa.array([None] * int(apart.sum()) + [slots[row].tobytes() for row in edge], pa.binary())})
+    turns = F.explode(F.sequence(F.lit(0), F.lit(SLOTS - PER_ORDER), F.lit(PER_ORDER)))
+    rows = classes.select("id", "signature", turns.alias("first")).select(
+        "id", "signature", F.xxhash64("first", F.expr(f"substring(signature, first + 1, {SHARED})")).alias("region"))
+    large = materialize(rows.groupBy("region").count().where(F.col("count") > CROWD).select(
+        "region", F.ceil(F.col("count") * 2 / CROWD).alias("shares")), "large_regions")
+    few = large.count() <= BROADCAST_IDS
+    others = F.expr("filter(sequence(0, shares - 1), other -> other != share)")
+    rows = (rows.join(F.broadcast(large) if few else large, "region", "left")
+            .withColumn("share", F.expr("pmod(xxhash64(id), shares)"))
+            .withColumn("other", F.explode_outer(others))
+            .withColumn("region", F.when(F.col("shares").isNull(), F.col("region")).otherwise(
+                F.xxhash64("region", F.least("share", "other"), F.greatest("share", "other")))))
 
     def scan(batches):
         held, size = [], 0
         for batch in batches:
-            held.append((batch.column("id").to_numpy(), batch.column("first").to_numpy(), _rows(batch.column("slots"))))
+            held.append((batch.column("region").to_numpy(), batch.column("id").to_numpy(),
+                         _rows(batch.column("signature"))))
             size += len(batch)
             if size >= STRETCH:
                 stretch = [np.concatenate(parts) for parts in zip(*held)]
-                yield search(*stretch)
-                held, size = [tuple(part[-REACH:] for part in stretch)], 0
+                whole = np.searchsorted(stretch[0], stretch[0][-1])  # the last region may go on
+                if whole:
+                    yield _compare_regions(*[part[:whole] for part in stretch], enough)
+                held, size = [tuple(part[whole:] for part in stretch)], size - whole
         if size:
-            yield search(*[np.concatenate(parts) for parts in zip(*held)])
+            yield _compare_regions(*[np.concatenate(parts) for parts in zip(*held)], enough)
 
     parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = materialize(
-        classes.select("id", "signature").mapInArrow(spread, "id long, first int, slots binary")
-        .repartitionByRange(parts, "first", "slots", "id").sortWithinPartitions("first", "slots", "id")
-        .mapInArrow(scan, "a long, b long, first int, slots binary"), "neighbours")
-    pairs = found.where("slots is null").select("a", "b")
-    centres = found.where("slots is not null").select("a", "first", "slots").collect()  # a few per partition
-    return (pairs.unionAll(_meet_centres(classes, centres, enough)) if centres else pairs).distinct()
+    found = materialize(rows.select("region", "id", "signature").repartition(parts, "region")
+                        .sortWithinPartitions("region").mapInArrow(scan, "a long, b long, region long"), "neighbours")
+    return (found.where("region is null and a != b").select("a", "b").distinct(),
+            found.where("region is not null").select("region", F.col("a").alias("id")))
+
+
+def _numbered_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and shingle of every member of the texts' shingle sets."""
+    numbers, shingle = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for first, _, raw, bounds in blocks(texts):
+        keys = shingle_sets(raw, bounds)
+        numbers.append((keys >> np.uint64(48)).astype(np.int64) + first)
+        shingle.append(keys & np.uint64((1 << 48) - 1))
+    return np.concatenate(numbers), np.concatenate(shingle)
 
 
-def _meet_centres(classes: DataFrame, centres: list, enough: int) -> DataFrame:
-    """Pairs of each class with the likeliest centre of every region that spans partitions.
+def spanning_links(texts: pa.Array, percent: int, width: int = 4096) -> np.ndarray:
+    """Pairs of texts with a similarity of ``percent`` or more that connect all those so linked.
 
-    The parts of such a region have centres of their own. This ties them together, and finds
-    those that only resemble a centre in another part.
+    All pairs are compared; of the links found, one fewer than its texts is returned per group.
     """
-    regions: dict[tuple, list] = {}
-    for centre in centres:
-        slots = bytes(centre["slots"])
-        regions.setdefault((centre["first"], slots[:SHARED]), []).append((centre["a"], slots))
+    numbers, shingle = _numbered_sets(texts)
+    n = len(texts)
+    sizes = np.bincount(numbers, minlength=n)
+    _, places, counts = np.unique(shingle, return_inverse=True, return_counts=True)
+    shared = counts > 1
+    columns = (np.cumsum(shared) - 1)[places]
+    order = np.flatnonzero(shared[places])
+    order = order[np.argsort(columns[order], kind="stable")]
+    numbers, columns = numbers[order], columns[order]
+    common = np.zeros((n, n), np.int64)
+    for first in range(0, int(shared.sum()), width):
+        start, stop = np.searchsorted(columns, [first, first + width])
+        has = np.zeros((n, width), np.float32)
+        has[numbers[start:stop], columns[start:stop] - first] = 1
+        common += (has @ has.T).astype(np.int64)
+    linked = (100 * common >= percent * (sizes[:, None] + sizes - common)) & (common > 0)
+    found, unseen = [np.zeros((2, 0), np.int64)], np.ones(n, bool)
+    for root in range(n):
+        reached = [root] if unseen[root] else []
+        unseen[root] = False
+        while reached:
+            text = reached.pop()
+            new = np.flatnonzero(linked[text] & unseen)
+            unseen[new] = False
+            found.append(np.stack([np.full(len(new), text), new]))
+            reached += new.tolist()
+    return np.concatenate(found, 1)
+
+
+def link_crowds(crowds: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect, in every crowd (region, id), the texts that ``percent`` links."""
+    def link(crowd: pa.Table) -> pa.Table:
+        ids = crowd.column("id").to_numpy()
+        low, high = ids[spanning_links(crowd.column("text"), percent)]
+        return pa.table({"a": low, "b": high})
+
+    return (crowds.join(_wanted_texts(crowds.select("id"), texts), "id").select("region", "id", "text")
+            .groupBy("region").applyInArrow(link, "a long, b long"))
 
-    def meet(batches):
-        for batch in batches:
-            ids, slots = batch.column("id").to_numpy(), _rows(batch.column("signature"))
-            for (first, prefix), known in regions.items():
-                turned = np.roll(slots, -first, 1)
-                rows = np.flatnonzero((turned[:, :SHARED] == np.frombuffer(prefix, np.uint8)).all(1))
-                best, agreed = np.zeros(len(rows), np.int64), np.full(len(rows), enough - 1)
-                for centre, other in known:
-                    now = (turned[rows] == np.frombuffer(other, np.uint8)).sum(1)
-                    better = (now > agreed) & (ids[rows] != centre)
-                    best[better], agreed[better] = centre, now[better]
-                found = agreed >= enough
-                low, high = np.sort(np.stack([ids[rows[found]], best[found]]), 0)
-                yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
-
-    return classes.select("id", "signature").mapInArrow(meet, "a long, b long")
+
+def _wanted_texts(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``id`` is among ``ids``.
+
+    The ids are broadcast up to ``BROADCAST_IDS`` of them, counted here, and joined by shuffle beyond.
+    """
+    wanted = materialize(ids.distinct(), "candidates")
+    few = wanted.count() <= BROADCAST_IDS
+    return texts.join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
 
 
 def confirm_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets have a Jaccard similarity of ``percent`` or more.
 
-    ``texts`` has ``id`` and ``text``. Only texts of candidates are moved: their ids are
-    broadcast up to ``BROADCAST_IDS`` of them, counted here, and joined by shuffle beyond.
+    ``texts`` has ``id`` and ``text``. Only texts of candidates are moved.
     """
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
-    few = wanted.count() <= BROADCAST_IDS
-    texts = texts.join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
+    texts = _wanted_texts(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts)
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
 
@@ -248,8 +264,9 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     same = materialize(usable.groupBy("n_shingles", "digest").agg(
         F.min("doc_id").alias("id"), F.any_value("signature").alias("signature")), "classes")
-    pairs = materialize(find_candidates(same, percent / 100), "candidates")
-    links = confirm_links(pairs, docs.withColumnRenamed("doc_id", "id"), percent)
+    pairs, crowds = find_candidates(same, percent / 100)
+    texts = docs.withColumnRenamed("doc_id", "id")
+    links = confirm_links(materialize(pairs, "pairs"), texts, percent).unionAll(link_crowds(crowds, texts, percent))
     groups = connected_components(links)
     found = same.join(groups, F.col("id") == F.col("node"), "left").select(
         "n_shingles", "digest", F.coalesce("component", "id").alias("component_id"))

@@ -124,6 +124,13 @@ def test_close_pairs_are_found_in_a_family_of_looser_ones(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == {doc_id: doc_id % 1000 for doc_id, _ in rows}
 
 
+def test_one_of_two_documents_stays_from_a_similarity_of_four_fifths(spark):
+    words_of = [f"w{i}" for i in range(104)]
+    texts = [words_of, words_of[:94] + [f"x{i}" for i in range(10)], words_of[:90] + [f"y{i}" for i in range(14)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [r["doc_id"] for r in near_duplicates.keep_one_of_each(docs).orderBy("doc_id").collect()] == [0, 2]
+
+
 def test_repeated_passages_stay_once(docs):
     got = {r["doc_id"]: r for r in chunk_dedup.remove_repeats(docs).where("doc_id is not null").collect()}
     last = sorted(got)[-4:]

@@ -282,8 +282,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that nearly repeat one with a smaller id."""
-    repeats = group_near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """``docs`` without those linked, at a similarity of 0.8 or more, to one with a smaller id."""
+    repeats = group_near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
     repeats = materialize(repeats, "repeats")
     few = repeats.count() <= BROADCAST_IDS
     return docs.join(F.broadcast(repeats) if few else repeats, "doc_id", "left_anti").select(*docs.columns)

@@ -75,6 +75,18 @@ def test_outliers_go_and_clean_documents_stay(spark):
     assert {r["doc_id"] for r in got.collect()} == {i for i in range(600) if i % 50}
 
 
+def test_small_groups_are_judged_by_wider_ones(spark):
+    """Made-up texts, with symbols in the last of a small source, a rare language and a small table."""
+    draw = np.random.default_rng(9)
+    groups = [("en", "large")] * 400 + [("en", "small")] * 10 + [("xx", "rare")] * 10
+    rows = [(i, " ".join(w + "#$" * (i in (409, 419)) for w in prose(draw, 80)), *g) for i, g in enumerate(groups)]
+    for part, junk in ((rows, {409, 419}), (rows[380:410], {409})):
+        table = spark.createDataFrame(part, "doc_id long, text string, lang string, source string")
+        got = quality.score_quality(table).collect()
+        assert len(got) == len(part) and all(r["distance"] is not None for r in got)
+        assert {r["doc_id"] for r in got if not r["kept"]} == junk
+
+
 def test_languages_are_told_apart_and_strangers_rejected(docs):
     models = language_id.fit_languages(docs)
     got = language_id.identify_languages(docs, models).collect()

@@ -33,7 +33,7 @@ FEATURES = {"word_length": 0.10, "symbols": 0.045, "repeats": 0.13, "capitals":
 SALTS = 16
 BROADCAST_GROUPS = 20_000
 #: Columns that the work adds to a row.
-WORKING = {*FEATURES, "salt", "lang_key", "source_key", "group", "centre", "inverse", "distance", "base_failed", "kept"}
+WORKING = {*FEATURES, "salt", "lang_key", "source_key", "group", "fits", "centre", "inverse", "distance", "base_failed", "kept"}
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -102,14 +102,21 @@ def _attach(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inn
 
 
 def _grouped(stats: DataFrame, least: int) -> DataFrame:
-    """Add ``group``: language and source, or a wider pool where fewer than ``least`` rows pass."""
+    """Add ``group``, whose estimate judges a row, and ``fits``, the groups whose estimates it enters.
+
+    The group is language and source, or where fewer than ``least`` rows pass all documents of the
+    language, or else the whole table.
+    """
     keys = ["lang_key", "source_key"]
-    counts = stats.groupBy(*keys).agg(F.count_if(~F.col("base_failed")).alias("n"))
-    small = F.when(F.col("n") < least, F.col("n")).otherwise(0)
-    pools = (counts.groupBy("lang_key").agg(F.sum(small).alias("pooled")))
-    groups = counts.join(pools, "lang_key").select(
-        *keys, F.when(F.col("n") >= least, F.xxhash64("lang_key", "source_key"))
-        .when(F.col("pooled") >= least, F.xxhash64("lang_key")).otherwise(0).alias("group"))
+    counts = materialize(stats.groupBy(*keys).agg(F.count_if(~F.col("base_failed")).alias("n")), "counts")
+    languages = counts.groupBy("lang_key").agg(F.sum("n").alias("in_lang"), F.min("n").alias("fewest"))
+    rare = not languages.where(F.col("in_lang") < least).isEmpty()
+    own = F.when(F.col("n") >= least, F.xxhash64(*keys))
+    wide = F.when(F.col("in_lang") >= least, F.xxhash64("lang_key"))
+    table = F.lit(0).cast("long")
+    groups = counts.join(languages, "lang_key").select(
+        *keys, F.coalesce(own, wide, table).alias("group"),
+        F.array_compact(F.array(own, F.when(F.col("fewest") < least, wide), F.when(F.lit(rare), table))).alias("fits"))
     return _attach(stats, materialize(groups, "groups"), keys).drop(*keys)
 
 
@@ -147,8 +154,8 @@ def shrinkage(share: float) -> float:
     return below(low, len(FEATURES) + 2) / share
 
 
-def fit_groups(stats: DataFrame, least: int, steps: int = 3, share: float = 0.75) -> DataFrame:
-    """``centre`` and ``inverse`` covariance per ``group`` of at least ``least`` rows.
+def fit_groups(stats: DataFrame, steps: int = 3, share: float = 0.75) -> DataFrame:
+    """``centre`` and ``inverse`` covariance per ``group``.
 
     ``share`` of a group's rows form the concentrated subset, which ``steps`` concentration
     steps refine from a start at the medians with the least spreads.
@@ -156,8 +163,7 @@ def fit_groups(stats: DataFrame, least: int, steps: int = 3, share: float = 0.75
     pairs = list(combinations_with_replacement(FEATURES, 2))
     none = F.array(*[F.lit(0.0) for _ in pairs])
     model = (stats.groupBy("group")
-             .agg(F.count("*").alias("n"), *[F.percentile_approx(n, 0.5, 1000).alias(n) for n in FEATURES])
-             .where(F.col("n") >= least)
+             .agg(*[F.percentile_approx(n, 0.5, 1000).alias(n) for n in FEATURES])
              .select("group", F.array(*FEATURES).alias("centre"), none.alias("covariance")))
     for _ in range(steps):
         model = materialize(model.select("group", "centre", _inverse("covariance").alias("inverse")), "mcd")
@@ -177,8 +183,8 @@ def score_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
 
     ``base_failed``: under 10 words, or over a fifth of the words in repeated 5-word runs.
     ``kept``: not failed, and no outlier (``distance`` above ``cutoff``) among the documents
-    of its language and source. Groups with fewer than ``least`` sound documents are pooled by
-    language, then altogether; where even that is too few, none is an outlier. Null languages
+    of its language and source. A group with fewer than ``least`` sound documents is judged among
+    all of its language, and where these are too few among the whole table, of any size. Null languages
     and sources are groups of their own, a null text has no words, repeated rows are judged
     row by row, and columns of ``docs`` named like a new one are replaced. ``cutoff`` lies
     above the 99.9 % point of normal data (18.5), as statistics of clean prose have long tails.
@@ -191,10 +197,10 @@ def score_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
         "base_failed": F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"),
         "salt": F.monotonically_increasing_id() % SALTS, **_features()})
     stats = _grouped(materialize(stats, "statistics"), least)
-    model = fit_groups(stats.where("not base_failed").select("group", "salt", *FEATURES), least)
+    model = fit_groups(stats.where("not base_failed").select(F.explode("fits").alias("group"), "salt", *FEATURES))
     scored = _attach(stats, model, ["group"], "left").withColumn("distance", _distance())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
-    return scored.withColumn("kept", kept).drop(*FEATURES, "salt", "group", "centre", "inverse")
+    return scored.withColumn("kept", kept).drop(*FEATURES, "salt", "group", "fits", "centre", "inverse")
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

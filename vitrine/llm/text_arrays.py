@@ -64,11 +64,12 @@ def bound_batches(df: DataFrame, rows: int = 1000) -> DataFrame:
     return df
 
 
-def find_words(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of every run without white space."""
+def find_words(raw: np.ndarray, bounds: np.ndarray,
+               letters: np.ndarray = SOLID) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every run of ``letters``, by default all but white space."""
     if not len(raw):
         return (np.zeros(0, np.int64),) * 3
-    solid = SOLID[raw]
+    solid = letters[raw]
     edge = np.zeros(len(raw) + 1, bool)
     edge[bounds] = True
     opens, closes = solid.copy(), solid.copy()

@@ -3,8 +3,8 @@
 These are the entry points a scheduler calls. Each reads the raw tables
 (``<source_dir>/<name>.parquet``), runs the library's DataFrame functions and
 returns the result as a lazy DataFrame. The warehouse is loaded once per
-application and source folder (see :mod:`vitrine.plans.loaded`); the
-forecaster is fitted once per application, source folder and series key.
+application and state of the source folder (see :mod:`vitrine.plans.loaded`);
+a forecaster is fitted once for its data and saved (see :mod:`vitrine.plans.model_store`).
 """
 
 from __future__ import annotations
@@ -20,40 +20,41 @@ from vitrine.functions.cleaning import HEX32_PATTERN, UUID_PATTERN, normalize_id
 from vitrine.operators import sketches
 from vitrine.operators.dimensions import check_constraints
 from vitrine.operators.lookups import latest_by
-from vitrine.plans import analytics, buyers, forecast, reports
+from vitrine.plans import analytics, buyers, forecast, load, model_store, reports
 from vitrine.plans import warehouse as wh_plans
 from vitrine.plans.loaded import loaded_warehouse
-from vitrine.sources.raw import ORDER_COLUMN, RAW_COLUMNS, RawFiles
+from vitrine.sources.raw import ORDER_COLUMN, RAW_COLUMNS, RawFiles, raw_schema
 from vitrine.sources import storage
 from vitrine.session import scratch_path
 
 # --------------------------------------------------------------------------- loads
 
 
-def _published(spark: SparkSession, load: wh_plans.Load, table: str, reject_names: list[str]) -> DataFrame:
+def _published(spark: SparkSession, loaded: wh_plans.Load, table: str, reject_names: list[str]) -> DataFrame:
     location = scratch_path(spark, "warehouse")
-    storage.publish_table(load.table, location, table)
+    storage.publish_table(loaded.table, location, table)
     for name in reject_names:
-        storage.write_rejects(load.rejects[name], f"{location}/_rejects/{table}/{name}")
+        storage.write_rejects(loaded.rejects[name], f"{location}/_rejects/{table}/{name}",
+                              encoding=load.REJECT_OUTPUTS[table][name])
     return storage.read_table(spark, location, table)
 
 
 def load_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the customer file, quarantine rows without a person id, key one row per person."""
-    load = wh_plans.build_dim_customer(RawFiles(spark, source_dir)["shoppers"])
-    return _published(spark, load, "dim_customer", ["missing_unique_id"])
+    loaded = wh_plans.build_dim_customer(RawFiles(spark, source_dir)["shoppers"])
+    return _published(spark, loaded, "dim_customer", ["missing_unique_id"])
 
 
 def load_dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the seller file, quarantine null ids, log duplicate sellers, key the rest."""
-    load = wh_plans.build_dim_seller(RawFiles(spark, source_dir)["sellers"])
-    return _published(spark, load, "dim_seller", ["missing_id", "duplicate_id"])
+    loaded = wh_plans.build_dim_seller(RawFiles(spark, source_dir)["sellers"])
+    return _published(spark, loaded, "dim_seller", ["missing_id", "duplicate_id"])
 
 
 def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the product file, reject unusable ids, fill categories, key rows in file order."""
-    load = wh_plans.build_dim_product(RawFiles(spark, source_dir)["products"])
-    return _published(spark, load, "dim_product", ["bad_id"])
+    loaded = wh_plans.build_dim_product(RawFiles(spark, source_dir)["products"])
+    return _published(spark, loaded, "dim_product", ["bad_id"])
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,16 +71,16 @@ def load_fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_fact_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per delivered order with keys, delivery days, late flag and latest review."""
-    return loaded_warehouse(spark, source_dir).fact_delivery
+    return _published(spark, wh_plans.Load(loaded_warehouse(spark, source_dir).fact_delivery), "fact_delivery", [])
 
 
 def load_fact_delivery_with_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     """The delivery fact with the seller of each order's last line."""
     w, raw = loaded_warehouse(spark, source_dir), RawFiles(spark, source_dir)
     context = wh_plans.order_context(raw["shop_orders"], raw["shoppers"], w.dim_customer)
-    load = wh_plans.build_fact_delivery(context, raw["reviews"], w.dim_date, with_seller=True,
+    loaded = wh_plans.build_fact_delivery(context, raw["reviews"], w.dim_date, with_seller=True,
                                         order_lines=raw["order_lines"], dim_seller=w.dim_seller)
-    return _published(spark, load, "fact_delivery", []).select(
+    return _published(spark, loaded, "fact_delivery", []).select(
         "order_id", "customer_key", "seller_key", "date_key_purchase", "date_key_estimated", "date_key_delivered",
         "delivery_time_days", "is_late", "review_score", "review_comment_message")
 
@@ -88,8 +89,8 @@ def upsert_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """dim_customer after applying the later customer delivery as a type-1 update."""
     raw = RawFiles(spark, source_dir)
     current = loaded_warehouse(spark, source_dir).dim_customer
-    load = wh_plans.upsert_dim_customer(current, raw["shopper_updates"])
-    return _published(spark, load, "dim_customer", ["missing_unique_id"])
+    loaded = wh_plans.upsert_dim_customer(current, raw["shopper_updates"])
+    return _published(spark, loaded, "dim_customer", ["missing_unique_id"])
 
 
 def customer_change_detection(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,9 +103,53 @@ def customer_change_detection(spark: SparkSession, source_dir: str) -> DataFrame
 def load_warehouse(spark: SparkSession, source_dir: str, location: str | None = None,
                    reject_dir: str | None = None) -> DataFrame:
     """Load the whole warehouse from raw files and report rows and rejects per table."""
-    from vitrine.plans.load import run_load
     location = location or scratch_path(spark, "warehouse")
-    return run_load(spark, source_dir, location, reject_dir)
+    return load.run_load(spark, source_dir, location, reject_dir)
+
+
+def recover_rejected_lines(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Retry quarantined order lines after a later customer delivery and load those with a known buyer.
+
+    ``location`` holds a loaded warehouse that has taken the delivery. Without it, one is
+    published first from the raw files.
+    """
+    raw = RawFiles(spark, source_dir)
+    if location is None:
+        location = scratch_path(spark, "warehouse")
+        w = loaded_warehouse(spark, source_dir)
+        tables = w.tables() | {"dim_customer": wh_plans.upsert_dim_customer(w.dim_customer, raw["shopper_updates"]).table,
+                               load.QUARANTINE: w.rejects["fact_order_items"]["missing_id"]}
+        storage.publish_snapshots(spark, location, {
+            name: storage.write_snapshot(df, location, name) for name, df in tables.items() if name != "fact_delivery"})
+    return load.recover_lines(spark, location, raw)
+
+
+#: The logs for manual follow-up: raw file, table whose load set the rows aside, and why.
+REJECT_FILES = {
+    "customer_missing_id": ("shoppers", "dim_customer", "missing_unique_id"),
+    "seller_missing_id": ("sellers", "dim_seller", "missing_id"),
+    "seller_duplicate": ("sellers", "dim_seller", "duplicate_id"),
+    "product_bad_id": ("products", "dim_product", "bad_id"),
+    "order_line_missing_id": ("order_lines", "fact_order_items", "missing_id"),
+}
+
+
+def export_reject_files(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Write the reject and duplicate logs of the load as text files under ``output``, and read them back.
+
+    One row per file, raw line and column: ``file, src_line, column_name, value``.
+    """
+    output = output or scratch_path(spark, "reject-files")
+    rejects = loaded_warehouse(spark, source_dir).rejects
+    held = None
+    for file, (source, table, reason) in REJECT_FILES.items():
+        encoding = load.REJECT_OUTPUTS[table][reason]
+        storage.write_rejects(rejects[table][reason], f"{output}/{file}", encoding=encoding)
+        rows = storage.read_rejects(spark, f"{output}/{file}", raw_schema(source), encoding)
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in RAW_COLUMNS[source]]))
+        rows = rows.select(F.lit(file).alias("file"), ORDER_COLUMN, cells.alias("cell")).select("file", ORDER_COLUMN, "cell.*")
+        held = rows if held is None else held.unionByName(rows)
+    return held
 
 
 def warehouse_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,10 +250,10 @@ def pick_rows(df: DataFrame, positions: list[int], order: str = ORDER_COLUMN) ->
 def seller_reject_sample(spark: SparkSession, source_dir: str, missing_position: int = 50,
                          duplicate_position: int = 10) -> DataFrame:
     """The sampled rows of the seller reject logs (missing ids, duplicate sellers)."""
-    load = wh_plans.build_dim_seller(RawFiles(spark, source_dir)["sellers"])
+    loaded = wh_plans.build_dim_seller(RawFiles(spark, source_dir)["sellers"])
     cols = ["position", ORDER_COLUMN, "seller_id", "seller_city", "seller_state"]
-    missing = pick_rows(load.rejects["missing_id"], [missing_position]).select(F.lit("missing_id").alias("log"), *cols)
-    dups = pick_rows(load.rejects["duplicate_id"], [duplicate_position]).select(F.lit("duplicate").alias("log"), *cols)
+    missing = pick_rows(loaded.rejects["missing_id"], [missing_position]).select(F.lit("missing_id").alias("log"), *cols)
+    dups = pick_rows(loaded.rejects["duplicate_id"], [duplicate_position]).select(F.lit("duplicate").alias("log"), *cols)
     return missing.unionByName(dups)
 
 
@@ -429,24 +474,45 @@ def write_insights(report: DataFrame, path: str) -> None:
 
 # --------------------------------------------------------------------------- forecasting
 
-_MODELS: dict[tuple, forecast.Forecaster] = {}
 _MODEL_LOCK = threading.Lock()
+_MODELS: dict[tuple[str, str], forecast.Forecaster] = {}
+_STORES: dict[str, str] = {}
 
 
 def _features(spark: SparkSession, source_dir: str, by=()) -> DataFrame:
     return forecast.forecast_features(_series(spark, source_dir, by), by)
 
 
-def fitted_forecaster(spark: SparkSession, source_dir: str, by=(), trees: int = 100) -> forecast.Forecaster:
-    """The forecaster for this source folder, fitted once on training rows only."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), tuple(by), trees)
+def model_folder(spark: SparkSession) -> str:
+    """Where this application saves its forecasters unless told otherwise."""
+    return _STORES.setdefault(spark.sparkContext.applicationId, scratch_path(spark, "models"))
+
+
+def fitted_forecaster(spark: SparkSession, source_dir: str, by=(), trees: int = 100,
+                      store: str | None = None) -> forecast.Forecaster:
+    """The forecaster for the data of this folder, fitted on training rows only and saved in ``store``.
+
+    One that an earlier run saved there for the same data is loaded instead.
+    """
+    store = store or model_folder(spark)
+    features = _features(spark, source_dir, by)
     with _MODEL_LOCK:
-        if key not in _MODELS:
-            feats = _features(spark, source_dir, by)
-            forecast.require_months(feats, by)
-            train = forecast.holdout_split(feats, by=by).filter(F.col("split") == "train")
-            _MODELS[key] = forecast.fit_forecaster(train, trees=trees)
-        return _MODELS[key]
+        key = model_store.data_key(features, by=tuple(by), trees=trees)
+        if (store, key) not in _MODELS:
+            _MODELS[store, key] = (model_store.load_forecaster(spark, store, key)
+                                   or _fit_and_save(spark, store, key, features, by, trees))[0]
+        return _MODELS[store, key]
+
+
+def _fit_and_save(spark: SparkSession, store: str, key: str, features: DataFrame, by, trees: int):
+    forecast.require_months(features, by)
+    train = forecast.holdout_split(features, by=by).filter(F.col("split") == "train")
+    fitted = forecast.fit_forecaster(train, trees=trees)
+    months, latest = train.agg(F.count("*"), F.max("year_month")).first()
+    predicted = None if by else forecast.next_month_forecast(features, fitted).first()["predicted"]
+    fit = model_store.Fit(months, latest, predicted)
+    model_store.save_forecaster(spark, store, key, fitted, fit)
+    return fitted, fit
 
 
 def forecast_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -486,6 +552,26 @@ def next_month_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.next_month_forecast(_features(spark, source_dir), fitted_forecaster(spark, source_dir))
 
 
+def forecast_with_saved_model(spark: SparkSession, source_dir: str, store: str | None = None,
+                              trees: int = 100) -> DataFrame:
+    """Next month's revenue by the forecaster saved in ``store``, beside what it forecast when fitted.
+
+    Only when the store has none for exactly this data is one fitted and saved first. The forecast
+    always comes from the saved files.
+    """
+    store = store or model_folder(spark)
+    features = _features(spark, source_dir)
+    key = model_store.data_key(features, by=(), trees=trees)
+    saved = model_store.load_forecaster(spark, store, key)
+    if saved is None:
+        _fit_and_save(spark, store, key, features, (), trees)
+        saved = model_store.load_forecaster(spark, store, key)
+    forecaster, fit = saved
+    return forecast.next_month_forecast(features, forecaster).select(
+        F.lit(fit.trained_months).cast("long").alias("trained_months"), F.lit(fit.trained_through).alias("trained_through"),
+        "current_month", F.lit(fit.predicted_at_fit).alias("predicted_at_fit"), "predicted")
+
+
 def next_month_forecast_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-state forecast from one pooled model, with each state's holdout RMSE."""
     by = ["customer_state"]

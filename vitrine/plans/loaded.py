@@ -14,21 +14,21 @@ import threading
 from pyspark.sql import SparkSession
 
 from vitrine.plans.warehouse import Warehouse, build_warehouse
-from vitrine.sources.raw import RawFiles
-from vitrine.sources.storage import materialize
+from vitrine.sources.raw import RAW_COLUMNS, RawFiles
+from vitrine.sources.storage import folder_state, materialize
 
-_LOADED: dict[tuple[str, str], Warehouse] = {}
+_LOADED: dict[tuple, Warehouse] = {}
 _LOCK = threading.Lock()
 
 
 def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse built from ``source_dir``, loaded on first use in this application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    """The warehouse built from ``source_dir``, loaded on first use in this application.
+
+    It is loaded again once the folder holds other files than before.
+    """
+    state = tuple(folder_state(spark, f"{source_dir.rstrip('/')}/{name}.parquet") for name in RAW_COLUMNS)
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), state)
     with _LOCK:
         if key not in _LOADED:
             _LOADED[key] = build_warehouse(RawFiles(spark, source_dir), materialize_tables=materialize)
         return _LOADED[key]
-
-
-def raw_files(spark: SparkSession, source_dir: str) -> RawFiles:
-    return RawFiles(spark, source_dir)

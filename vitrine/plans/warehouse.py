@@ -201,9 +201,16 @@ def latest_accounts(customers: DataFrame, order: str = ORDER_COLUMN) -> DataFram
 
 
 def order_context(shop_orders: DataFrame, customers: DataFrame, dim_customer: DataFrame,
-                  order: str = ORDER_COLUMN) -> DataFrame:
-    """Per order: status, person, customer key and cleaned dates, resolved at order grain."""
+                  order: str = ORDER_COLUMN, later_customers: DataFrame | None = None) -> DataFrame:
+    """Per order: status, person, customer key and cleaned dates, resolved at order grain.
+
+    An account without a person in ``customers`` takes the one of ``later_customers``, if given.
+    """
     orders = latest_orders(shop_orders, order).join(latest_accounts(customers, order), "customer_id", "left")
+    if later_customers is not None:
+        later = latest_accounts(later_customers, order).withColumnRenamed("customer_unique_id", "_later")
+        orders = orders.join(later, "customer_id", "left").withColumn(
+            "customer_unique_id", F.coalesce("customer_unique_id", "_later")).drop("_later")
     orders = lookup_dimension(orders, dim_customer, "customer_unique_id", ["customer_key"], "customer_key")
     return orders.select(
         "order_id", "customer_unique_id", "customer_key", "order_status",
@@ -217,12 +224,14 @@ def order_context(shop_orders: DataFrame, customers: DataFrame, dim_customer: Da
 
 def build_fact_order_items(order_lines: DataFrame, context: DataFrame, dim_seller: DataFrame,
                            dim_product: DataFrame, dim_date: DataFrame, order: str = ORDER_COLUMN,
-                           seller_rows: int | None = None, product_rows: int | None = None) -> Load:
+                           seller_rows: int | None = None, product_rows: int | None = None,
+                           with_order: bool = False) -> Load:
     """One fact row per order line (repeats and every status included).
 
     Lines missing the order, product, seller or person id are quarantined with
     their raw values. Amounts are parsed from text; the total is price plus
-    freight. The product key is the largest key of that product id.
+    freight. The product key is the largest key of that product id. With
+    ``with_order`` each row also carries the file position of its line.
     """
     raw_cols = [c for c in order_lines.columns]
     lines = order_lines.select(
@@ -236,8 +245,9 @@ def build_fact_order_items(order_lines: DataFrame, context: DataFrame, dim_selle
     ctx = resolve_date_keys(ctx, dim_date, {"purchase_date": "date_key"})
     joined = lines.join(ctx, "_order_id", "left")
     good, rejected = require_keys(joined, ["_order_id", "_product_id", "_seller_id", "customer_unique_id"])
+    carried = [order] if with_order else []
     typed = good.select(
-        F.col("_order_id").alias("order_id"), "customer_key", "date_key",
+        *carried, F.col("_order_id").alias("order_id"), "customer_key", "date_key",
         F.col("_seller_id").alias("seller_id"), F.col("_product_id").alias("product_id"),
         parse_int("order_item_id").alias("order_item_id"),
         parse_amount("price").alias("item_price"),
@@ -246,7 +256,7 @@ def build_fact_order_items(order_lines: DataFrame, context: DataFrame, dim_selle
     typed = lookup_dimension(typed, dim_seller, "seller_id", ["seller_key"], "seller_key", dim_rows=seller_rows)
     typed = lookup_dimension(typed, dim_product, "product_id", ["product_key"], "product_key",
                              pick="highest", dim_rows=product_rows)
-    return Load(typed.select(_columns("fact_order_items")),
+    return Load(typed.select(*carried, *_columns("fact_order_items")),
                 {"missing_id": rejected.select(*raw_cols)})
 
 

@@ -2,8 +2,8 @@
 
 Every raw column is read as text, so malformed values reach the cleaning
 functions instead of being lost in the reader. A raw table carries a file
-order column: ``src_line`` in the delivered Parquet extracts, or ``src_seq``
-when :func:`read_csv` reads the original CSV files.
+order column: ``src_line`` where the delivery numbers its lines, or ``src_seq``,
+which :func:`read_csv` makes for CSV files without such numbers.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from vitrine.sources.storage import materialize
+
 # Column names of each raw source file, in file order.
 RAW_COLUMNS: dict[str, list[str]] = {
     "shoppers": ["customer_id", "customer_unique_id", "customer_zip_code_prefix",
@@ -51,14 +53,16 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
     """Read headered, comma-separated, double-quoted CSV with declared fields.
 
-    Adds ``src_seq``, a sortable file-order key built before any shuffle from
-    the file path, the split offset and the row position within the split.
-    ``multiline`` keeps quoted line breaks inside a field (review messages);
+    An empty field is null. Unless the fields have ``src_line``, adds ``src_seq``, a
+    sortable file-order key built before any shuffle from the file path, the split
+    offset and the row position within the split. ``multiline`` keeps quoted line breaks inside a field (review messages);
     it makes each file a single split, so leave it off for other files.
     """
     df = (spark.read.schema(schema)
           .options(header=True, sep=",", quote='"', escape='"', multiLine=multiline)
           .csv(path))
+    if ORDER_COLUMN in schema.fieldNames():
+        return df
     return df.withColumn(
         "src_seq",
         F.struct(
@@ -69,15 +73,33 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     )
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a raw table as new CSV files of the format that :func:`read_csv` reads.
+
+    Values keep their white space and line breaks; a null and an empty text both become an empty field.
+    """
+    df.write.options(header=True, sep=",", quote='"', escape='"', lineSep="\n", nullValue="", emptyValue="",
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+
+
 class RawFiles:
-    """Lazy access to the raw tables of one delivery folder."""
+    """Lazy access to the raw tables of one delivery folder.
+
+    ``<source_dir>/<name>.parquet`` by default. With ``fmt="csv"`` each table is one or more
+    CSV files under ``<source_dir>/<name>.csv``, parsed once and then read from Parquet.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
         self.spark = spark
         self.source_dir = source_dir
+        self.fmt = fmt
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_raw(self.spark, self.source_dir, name)
+            if self.fmt == "csv":
+                parsed = read_csv(self.spark, f"{self.source_dir.rstrip('/')}/{name}.csv", raw_schema(name), multiline=True)
+                self._cache[name] = materialize(parsed, name)
+            else:
+                self._cache[name] = read_raw(self.spark, self.source_dir, name)
         return self._cache[name]

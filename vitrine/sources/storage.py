@@ -1,9 +1,10 @@
-"""Warehouse storage: materialised intermediates, table snapshots and sinks.
+"""Warehouse storage: materialised intermediates, published tables and sinks.
 
-Tables are Parquet folders. A table is published by writing a new snapshot
-folder and then a new manifest, a small file that names the current snapshot of
-every table of the warehouse. A reader never sees a half-written table, tables
-published together change together, and a rerun never appends a second copy.
+A table is a list of Parquet folders: a snapshot and what was appended to it
+since. A folder is written first and then published by a new manifest, a small
+file that names the folders of every table of the warehouse. A reader never sees
+a half-written table, tables published together change together, and a commit
+that is run again is never appended twice.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from vitrine.session import scratch_path
 
@@ -38,8 +39,17 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _newest_manifest(spark: SparkSession, location: str) -> tuple[int, dict[str, str]]:
-    """Number of the newest manifest and its snapshot folder per table; 0 and none without one."""
+def folder_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Time of change, bytes and number of files of a folder or file: other data, other numbers."""
+    fs, hpath = _hadoop_fs(spark, path)
+    if not fs.exists(hpath):
+        return 0, 0, 0
+    content = fs.getContentSummary(hpath)
+    return fs.getFileStatus(hpath).getModificationTime(), content.getLength(), content.getFileCount()
+
+
+def _newest_manifest(spark: SparkSession, location: str) -> tuple[int, dict[str, list[str]]]:
+    """Number of the newest manifest and the folders of each table; 0 and none without one."""
     fs, folder = _hadoop_fs(spark, f"{location.rstrip('/')}/{MANIFESTS}")
     names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
     number = max((int(name) for name in names if name.isdigit()), default=0)
@@ -58,10 +68,9 @@ def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}"
 
 
-def current_snapshot(spark: SparkSession, location: str, table: str) -> str | None:
-    """Folder of the published snapshot of ``table``, or None when there is none."""
-    name = _newest_manifest(spark, location)[1].get(table)
-    return f"{table_path(location, table)}/{name}" if name else None
+def current_folders(spark: SparkSession, location: str, table: str) -> list[str]:
+    """Names of the published folders of ``table``, its snapshot first; none when it is not published."""
+    return _newest_manifest(spark, location)[1].get(table, [])
 
 
 def write_snapshot(df: DataFrame, location: str, table: str, snapshot: str | None = None) -> str:
@@ -75,18 +84,24 @@ def write_snapshot(df: DataFrame, location: str, table: str, snapshot: str | Non
     return name
 
 
-def publish_snapshots(spark: SparkSession, location: str, snapshots: dict[str, str]) -> None:
-    """Make the written ``snapshots`` (table to folder name) current, all at the same moment.
+def publish_snapshots(spark: SparkSession, location: str, snapshots: dict[str, str],
+                      appended: dict[str, str] | None = None) -> None:
+    """Make written folders current, all at the same moment.
 
-    The manifest appears under its number by a rename, so it is whole or absent.
-    A warehouse has one writer at a time; older snapshots stay for running readers.
+    Each of ``snapshots`` (table to folder name) replaces its table, each of
+    ``appended`` is added to what its table holds. The manifest appears under its
+    number by a rename, so it is whole or absent. A warehouse has one writer at a
+    time; older snapshots stay for running readers.
     """
     number, current = _newest_manifest(spark, location)
+    tables = current | {table: [name] for table, name in snapshots.items()}
+    for table, name in (appended or {}).items():
+        tables[table] = [*tables.get(table, []), name]
     folder = f"{location.rstrip('/')}/{MANIFESTS}"
     fs, written = _hadoop_fs(spark, f"{folder}/{uuid.uuid4().hex}.tmp")
     out = fs.create(written, True)
     try:
-        out.write(bytearray((json.dumps(current | snapshots) + "\n").encode("utf-8")))
+        out.write(bytearray((json.dumps(tables) + "\n").encode("utf-8")))
     finally:
         out.close()
     if not fs.rename(written, _hadoop_fs(spark, f"{folder}/{number + 1}")[1]):
@@ -103,46 +118,78 @@ def publish_table(df: DataFrame, location: str, table: str, snapshot: str | None
 def read_table(spark: SparkSession, location: str, table: str | None = None,
                columns: list[str] | None = None, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
-    """Read a warehouse table (its current snapshot) or any Spark source.
+    """Read a warehouse table (all it currently holds) or any Spark source.
 
     With ``fmt="jdbc"`` (and ``options`` holding url, dbtable, ...) the same
     call reads a database table. ``columns`` prunes the read.
     """
     if fmt == "parquet" and table is not None:
-        path = current_snapshot(spark, location, table)
-        if path is None:
-            raise FileNotFoundError(f"table {table!r} has no snapshot under {location}")
-        df = spark.read.parquet(path)
+        folders = current_folders(spark, location, table)
+        if not folders:
+            raise FileNotFoundError(f"table {table!r} is not published under {location}")
+        df = spark.read.parquet(*[f"{table_path(location, table)}/{name}" for name in folders])
     else:
         reader = spark.read.format(fmt).options(**(options or {}))
         df = reader.load(location) if fmt != "jdbc" else reader.load()
     return df.select(*columns) if columns else df
 
 
-def append_table(df: DataFrame, location: str, mapping: dict[str, str] | None = None,
-                 fmt: str = "parquet") -> None:
-    """Append rows to a table folder, optionally renaming columns (source -> target)."""
+def append_table(df: DataFrame, location: str, table: str, commit: str,
+                 mapping: dict[str, str] | None = None) -> bool:
+    """Append rows to a published table once for each ``commit``; whether this call did it.
+
+    ``commit`` names what is appended, such as a delivery. A run that stopped before the
+    rows were published can be repeated, and repeating one that had finished adds nothing.
+    ``mapping`` selects and renames columns (source to target).
+    """
+    spark = df.sparkSession
+    if commit in current_folders(spark, location, table):
+        return False
     out = df.select(*[F.col(s).alias(t) for s, t in mapping.items()]) if mapping else df
-    out.write.mode("append").format(fmt).save(location)
+    publish_snapshots(spark, location, {}, {table: write_snapshot(out, location, table, commit)})
+    return True
+
 
+#: The characters that windows-1252 has where ISO-8859-1 has control codes, and those codes.
+_WINDOWS = {bytes([b]).decode("cp1252"): chr(b) for b in range(128, 160) if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)}
+_WINDOWS_TEXT, _WINDOWS_CODES = "".join(_WINDOWS), "".join(_WINDOWS.values())
+_REJECT_FORMAT = dict(sep=";", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
-def write_rejects(df: DataFrame, path: str, columns: list[str] | None = None,
-                  encoding: str = "UTF-8") -> int:
+
+def _recode(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if f.dataType == StringType() else f.name for f in df.schema])
+
+
+def write_rejects(df: DataFrame, path: str, columns: list[str] | None = None, encoding: str = "UTF-8") -> int:
     """Overwrite a semicolon-separated, CRLF-terminated reject file with a header.
 
     Values are written as they are, surrounding white space included; a line feed inside one is
-    written as CRLF, which Spark's CSV reader turns back. Returns the number of
-    rows, counted on the way into the file, as a value may hold line breaks.
+    written as CRLF, which Spark's CSV reader turns back. ``encoding`` may be ``windows-1252``,
+    where each character that it lacks becomes a question mark; its bytes are written as
+    ISO-8859-1, which Spark accepts without a setting. Returns the number of rows, counted on
+    the way into the file, as a value may hold line breaks.
     """
+    out = df.select(*columns) if columns else df
+    if encoding == "windows-1252":
+        lacks = f"[^\\x00-\\x7F\\xA0-\\xFF{_WINDOWS_TEXT}]"
+        out = _recode(out, lambda c: F.translate(F.regexp_replace(c, lacks, "?"), _WINDOWS_TEXT, _WINDOWS_CODES))
+        encoding = "ISO-8859-1"
     counted = Observation()
-    out = (df.select(*columns) if columns else df).observe(counted, F.count("*").alias("n"))
-    (out.write.mode("overwrite")
-     .options(sep=";", header=True, lineSep="\r\n", encoding=encoding, quoteAll=False, escape='"',
-              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-     .csv(path))
+    (out.observe(counted, F.count("*").alias("n")).write.mode("overwrite")
+     .options(**_REJECT_FORMAT, lineSep="\r\n", encoding=encoding, quoteAll=False).csv(path))
     return counted.get["n"]
 
 
+def read_rejects(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
+    """What a reject file holds; an empty field is null."""
+    windows = encoding == "windows-1252"
+    df = spark.read.schema(schema).options(**_REJECT_FORMAT, multiLine=True, emptyValue="",
+                                           encoding="ISO-8859-1" if windows else encoding).csv(path)
+    if windows:
+        df = _recode(df, lambda c: F.translate(c, _WINDOWS_CODES, _WINDOWS_TEXT))
+    return _recode(df, lambda c: F.when(c != "", c))
+
+
 def create_warehouse(spark: SparkSession, location: str, schemas: dict[str, StructType]) -> list[str]:
     """Create every table with an empty snapshot unless it already has one.
 

@@ -11,6 +11,7 @@ from vitrine import jobs
 from vitrine.plans import forecast, load, model_store
 from vitrine.plans.loaded import loaded_warehouse
 from vitrine.sources import storage
+from vitrine.sources.bucketed import create_buckets, upsert_buckets
 from vitrine.sources.raw import RawFiles, write_csv
 
 
@@ -110,3 +111,40 @@ def test_windows_reject_files_mark_what_the_encoding_lacks(spark, scratch):
     with open(f"{scratch}/{name}", "rb") as file:
         data = file.read()
     assert data.startswith(b"src_line;value\r\n") and "ação €5 – “x”".encode("cp1252") in data
+
+
+def test_a_small_delivery_rewrites_few_buckets(spark, scratch):
+    people = spark.range(1, 501).selectExpr("id AS key", "concat('p', id) AS person", "'A' AS city", "'account' AS account")
+    create_buckets(people, scratch, "people", "person", buckets=16)
+    first = storage.current_folders(spark, scratch, "people")
+    delivery = spark.createDataFrame([("p7", "B", "x"), ("p8", "A", "x"), ("new2", "C", "y"), ("new1", "C", "y")],
+                                     "person string, city string, account string")
+
+    def deliver(rows):
+        return upsert_buckets(rows, scratch, "people", "person", ["city"], "key", ["account"], buckets=16)
+
+    deliver(delivery)
+    second = storage.current_folders(spark, scratch, "people")
+    assert len(first) == len(second) == 16 and 1 <= len(set(second) - set(first)) <= 3
+    expected = {r.person: tuple(r) for r in people.collect()} | {
+        "p7": (7, "p7", "B", "account"), "new1": (501, "new1", "C", "y"), "new2": (502, "new2", "C", "y")}
+    assert {r.person: tuple(r) for r in storage.read_table(spark, scratch, "people").collect()} == expected
+    for again in (delivery, delivery.limit(0)):
+        deliver(again)
+        assert storage.current_folders(spark, scratch, "people") == second
+
+
+def test_clean_up_spares_open_readers_and_other_runs(spark, scratch, monkeypatch):
+    for size in (1, 2):
+        storage.publish_table(spark.range(size), scratch, "t")
+    with storage.OpenVersion(spark, scratch, 1) as reader:
+        for size in (3, 4, 5):
+            storage.publish_table(spark.range(size), scratch, "t")
+        with monkeypatch.context() as patch:
+            patch.setattr(storage, "_WRITTEN", set())
+            assert storage.clean_up(spark, scratch, keep=2) == []
+        assert storage.clean_up(spark, scratch, keep=2) == [2, 3] and storage.clean_up(spark, scratch, keep=2) == []
+        assert reader.read("t").count() == 1
+        assert [storage.read_table(spark, scratch, "t", version=v).count() for v in (4, 5)] == [4, 5]
+    assert storage.clean_up(spark, scratch, keep=2) == [1] and storage.versions(spark, scratch) == [4, 5]
+    assert len([n for n in os.listdir(f"{scratch}/t") if n.startswith("snapshot")]) == 2

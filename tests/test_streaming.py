@@ -96,3 +96,27 @@ def test_customer_deliveries_of_any_number_of_files_equal_batch(spark, small_dir
             expected = wh.upsert_dim_customer(expected, raw[name]).table
         ok, msg = same_rows(read_table(spark, location, "dim_customer").collect(), expected.collect())
         assert ok, msg
+
+
+def test_lines_wait_for_orders_that_arrive_later(spark, odd_dir, scratch):
+    raw = RawFiles(spark, odd_dir)
+    w = loaded_warehouse(spark, odd_dir)
+    lines, orders = _stage(raw["order_lines"], spark, scratch, "lines"), _stage(raw["shop_orders"], spark, scratch, "orders")
+    orders.reverse()
+
+    def run():
+        streams = [loads.raw_stream(spark, f"{scratch}/{name}/*", name) for name in ("order_lines", "shop_orders")]
+        loads.start_orders_and_lines(*streams, raw["shoppers"], w, f"{scratch}/sink", f"{scratch}/ckpt").awaitTermination()
+        return loads.read_line_outcomes(spark, f"{scratch}/sink")
+
+    _arrive(lines, f"{scratch}/order_lines", 2)
+    _arrive(orders, f"{scratch}/shop_orders", 1)
+    early = {r.outcome: r["count"] for r in run().groupBy("outcome").count().collect()}
+    _arrive(lines, f"{scratch}/order_lines", 3, start=2)
+    _arrive(orders, f"{scratch}/shop_orders", 3, start=1)
+    late = run()
+    assert early["waiting"] > late.where("outcome = 'waiting'").count()
+    assert late.count() == raw["order_lines"].count()
+    ok, msg = same_rows(late.where("outcome = 'loaded'").select("fact.*").collect(), w.fact_order_items.collect())
+    assert ok, msg
+    assert run().where("outcome = 'loaded'").count() == w.fact_order_items.count()

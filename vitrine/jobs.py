@@ -20,7 +20,7 @@ from vitrine.functions.cleaning import HEX32_PATTERN, UUID_PATTERN, normalize_id
 from vitrine.operators import sketches
 from vitrine.operators.dimensions import check_constraints
 from vitrine.operators.lookups import latest_by
-from vitrine.plans import analytics, buyers, forecast, load, model_store, reports
+from vitrine.plans import analytics, buyers, forecast, load, model_store, profile, reports
 from vitrine.plans import warehouse as wh_plans
 from vitrine.plans.loaded import loaded_warehouse
 from vitrine.sources.raw import ORDER_COLUMN, RAW_COLUMNS, RawFiles, raw_schema
@@ -334,6 +334,33 @@ def categories_bought_together(spark: SparkSession, source_dir: str) -> DataFram
     return buyers.categories_bought_together(sales_extract(spark, source_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return buyers.customer_cohort_retention(loaded_warehouse(spark, source_dir))
+
+
+def load_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension with history: each person's addresses and the days they held."""
+    raw = RawFiles(spark, source_dir)
+    history = buyers.customer_history(raw["shop_orders"], raw["shoppers"])
+    return _published(spark, wh_plans.Load(history), "customer_history", [])
+
+
+def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawFiles(spark, source_dir)
+    return analytics.late_delivery_causes(loaded_warehouse(spark, source_dir), raw["shop_orders"], raw["order_lines"])
+
+
+def profile_raw_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row for each column of every raw file, as it arrived."""
+    raw = RawFiles(spark, source_dir)
+    return profile.profile_columns({name: raw[name] for name in RAW_COLUMNS})
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and orders by month, state and category with all their totals, stored as one table."""
+    return _published(spark, wh_plans.Load(reports.sales_cube(sales_extract(spark, source_dir))), "sales_cube", [])
+
+
 def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return buyers.sales_reconciliation(loaded_warehouse(spark, source_dir))
 

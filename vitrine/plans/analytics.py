@@ -17,8 +17,9 @@ from vitrine.operators.keys import global_rank
 from vitrine.operators.lookups import latest_by
 from vitrine.operators.routing import above_average
 from vitrine.operators.windows import rank_by, top_k
-from vitrine.functions.cleaning import normalize_id
+from vitrine.functions.cleaning import clean_date, normalize_id
 from vitrine.plans.warehouse import Warehouse
+from vitrine.sources.raw import ORDER_COLUMN
 from vitrine.sources.storage import materialize
 
 REVENUE = DecimalType(28, 2)
@@ -247,3 +248,25 @@ def seller_on_time_rate(wh: Warehouse, order_lines: DataFrame, order: str = "src
     out = conditional_rate(_credited(wh, order_lines, order), ["seller_id", "seller_key"], ~F.col("is_late"),
                            "total_deliveries", "on_time_deliveries", "on_time_rate")
     return out.select("seller_id", "seller_key", "total_deliveries", "on_time_deliveries", "on_time_rate")
+
+
+def late_delivery_causes(wh: Warehouse, shop_orders: DataFrame, order_lines: DataFrame, order: str = ORDER_COLUMN) -> DataFrame:
+    """Late deliveries per seller, by whether the parcel was handed over late or got late on the way.
+
+    Every seller of an order counts, with the latest of their shipping limits in it. Only dates
+    are compared.
+    """
+    carried = shop_orders.select(F.col(order), normalize_id("order_id").alias("order_id"),
+                                 clean_date("order_delivered_carrier_date").alias("handed_over"))
+    carried = latest_by(carried.where("order_id IS NOT NULL"), "order_id", ["handed_over"], order)
+    parts = (order_lines.select(normalize_id("order_id").alias("order_id"), normalize_id("seller_id").alias("seller_id"),
+                                clean_date("shipping_limit_date").alias("limit"))
+             .groupBy("order_id", "seller_id").agg(F.max("limit").alias("deadline")))
+    sent = (parts.join(wh.fact_delivery.select("order_id", "is_late"), "order_id").join(carried, "order_id")
+            .join(wh.dim_seller.select("seller_id"), "seller_id"))
+    late = F.col("is_late")
+    return sent.groupBy("seller_id").agg(
+        F.count("*").alias("deliveries"), F.count_if(late).alias("late_deliveries"),
+        F.count_if(late & (F.col("handed_over") > F.col("deadline"))).alias("sent_late"),
+        F.count_if(late & (F.col("handed_over") <= F.col("deadline"))).alias("sent_on_time"),
+        F.count_if(late & (F.col("handed_over").isNull() | F.col("deadline").isNull())).alias("unknown"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.cleaning import line_total, parse_amount
+from vitrine.functions.cleaning import clean_date, line_total, normalize_id, parse_amount
 from vitrine.operators.keys import global_rank
+from vitrine.operators.lookups import latest_by
 from vitrine.plans.analytics import REVENUE, percentage
-from vitrine.plans.warehouse import Warehouse
+from vitrine.plans.warehouse import Warehouse, clean_customers
+from vitrine.sources.raw import ORDER_COLUMN
 from vitrine.sources.storage import materialize
 
 
@@ -76,3 +78,47 @@ def sales_reconciliation(wh: Warehouse) -> DataFrame:
     lines = wh.fact_order_items.select(outcome.alias("outcome"), "total_price").unionByName(lost)
     return lines.groupBy("outcome").agg(F.count("*").alias("lines"),
                                         F.coalesce(F.sum("total_price"), F.lit(0)).cast(REVENUE).alias("amount"))
+
+
+def customer_cohort_retention(wh: Warehouse) -> DataFrame:
+    """Buyers by the month of their first purchase: who came back how many months later, and what they spent.
+
+    Purchases are first added up per person and month, so that all that follows has at most one
+    row for each month of the calendar and person.
+    """
+    days = wh.dim_date.select("date_key", (F.col("year") * 12 + F.col("month") - 1).alias("month"))
+    monthly = (wh.fact_order_items.join(wh.dim_customer.select("customer_key"), "customer_key")
+               .join(F.broadcast(days), "date_key").groupBy("customer_key", "month")
+               .agg(F.coalesce(F.sum("total_price"), F.lit(0)).alias("spent")))
+    first = F.min("month").over(Window.partitionBy("customer_key"))
+    cohorts = (monthly.withColumn("first", first).groupBy("first", (F.col("month") - F.col("first")).alias("months_since"))
+               .agg(F.count("*").alias("buyers"), F.sum("spent").cast(REVENUE).alias("revenue")))
+    # All of a cohort buys in its first month.
+    cohorts = cohorts.withColumn("cohort_size", F.max("buyers").over(Window.partitionBy("first")))
+    return cohorts.select(
+        F.format_string("%d-%02d", F.expr("first div 12"), F.col("first") % 12 + 1).alias("cohort"),
+        F.col("months_since").cast("int").alias("months_since"), "cohort_size", "buyers",
+        percentage("buyers", "cohort_size").alias("retention_pct"), "revenue")
+
+
+def customer_history(shop_orders: DataFrame, customers: DataFrame, order: str = ORDER_COLUMN) -> DataFrame:
+    """Where each person lived when buying: one row per unbroken run of purchase days with one address.
+
+    A period lasts until the next one begins; the last has no end. Orders without a person or a
+    purchase date are left out. The last order of a day tells that day's address.
+    """
+    accounts = latest_by(clean_customers(customers, order).where("customer_id IS NOT NULL"), "customer_id",
+                         ["customer_unique_id", "customer_city", "customer_state"], order)
+    orders = shop_orders.select(F.col(order).alias("place"), F.col(order), normalize_id("order_id").alias("order_id"),
+                                normalize_id("customer_id").alias("customer_id"), clean_date("order_purchase_timestamp").alias("day"))
+    orders = latest_by(orders.where("order_id IS NOT NULL"), "order_id", ["customer_id", "day", "place"], order)
+    days = (orders.join(accounts, "customer_id").where("customer_unique_id IS NOT NULL AND day IS NOT NULL")
+            .groupBy("customer_unique_id", "day")
+            .agg(F.max_by(F.struct("customer_city", "customer_state"), "place").alias("address"), F.count("*").alias("orders")))
+    person = Window.partitionBy("customer_unique_id")
+    moved = F.coalesce(F.col("address") != F.lag("address").over(person.orderBy("day")), F.lit(True))
+    periods = (days.withColumn("moved", moved.cast("int")).withColumn("period", F.sum("moved").over(person.orderBy("day")))
+               .groupBy("customer_unique_id", "period")
+               .agg(F.min("day").alias("valid_from"), F.first("address").alias("address"), F.sum("orders").alias("orders")))
+    until = F.date_sub(F.lead("valid_from").over(person.orderBy("valid_from")), 1)
+    return periods.select("customer_unique_id", "valid_from", until.alias("valid_to"), "address.*", "orders")

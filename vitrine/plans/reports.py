@@ -242,3 +242,24 @@ def sales_chart_data(extract: DataFrame, k: int = 10) -> DataFrame:
     for name, key in (("top_categories", "product_category_name"), ("top_states", "customer_state")):
         parts.append(plotted(revenue_leaders(groups, key, k), name, F.col("position"), F.col(key), "revenue"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def sales_cube(extract: DataFrame) -> DataFrame:
+    """Revenue and exact order counts for every combination of month, state and category; null means all.
+
+    An order has one buyer and one purchase day, so orders add up over months and states. Over
+    categories they don't, as one order may hold several: they are counted once with and once
+    without the category. All combinations then come from these two small tables.
+    """
+    places, category = ["year_month", "customer_state"], "product_category_name"
+    lines = extract.withColumn("year_month", F.format_string("%d-%02d", "year", "month"))
+    per_order = lines.groupBy(*places, category, "order_id").agg(F.coalesce(F.sum("total_price"), F.lit(0)).alias("revenue"))
+    detailed = per_order.groupBy(*places, category).agg(F.sum("revenue").alias("revenue"), F.count("*").alias("orders"))
+    plain = (per_order.groupBy(*places, "order_id").agg(F.sum("revenue").alias("revenue"))
+             .groupBy(*places).agg(F.sum("revenue").alias("revenue"), F.count("*").alias("orders"))
+             .withColumn(category, F.lit(None).cast("string")))
+    both = detailed.unionByName(plain)
+    sets = [[category], ["year_month", category], ["customer_state", category], [*places, category]]
+    return (both.groupingSets(sets, *places, category)
+            .agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("orders").alias("orders"))
+            .select(*places, category, "revenue", "orders"))

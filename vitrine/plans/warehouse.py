@@ -245,8 +245,14 @@ def build_fact_order_items(order_lines: DataFrame, context: DataFrame, dim_selle
     ctx = resolve_date_keys(ctx, dim_date, {"purchase_date": "date_key"})
     joined = lines.join(ctx, "_order_id", "left")
     good, rejected = require_keys(joined, ["_order_id", "_product_id", "_seller_id", "customer_unique_id"])
-    carried = [order] if with_order else []
-    typed = good.select(
+    table = type_order_lines(good, dim_seller, dim_product, [order] if with_order else [], seller_rows, product_rows)
+    return Load(table, {"missing_id": rejected.select(*raw_cols)})
+
+
+def type_order_lines(lines: DataFrame, dim_seller: DataFrame, dim_product: DataFrame, carried: list[str],
+                     seller_rows: int | None = None, product_rows: int | None = None) -> DataFrame:
+    """Fact rows of raw lines whose order, person and day are resolved, led by the ``carried`` columns."""
+    typed = lines.select(
         *carried, F.col("_order_id").alias("order_id"), "customer_key", "date_key",
         F.col("_seller_id").alias("seller_id"), F.col("_product_id").alias("product_id"),
         parse_int("order_item_id").alias("order_item_id"),
@@ -256,8 +262,7 @@ def build_fact_order_items(order_lines: DataFrame, context: DataFrame, dim_selle
     typed = lookup_dimension(typed, dim_seller, "seller_id", ["seller_key"], "seller_key", dim_rows=seller_rows)
     typed = lookup_dimension(typed, dim_product, "product_id", ["product_key"], "product_key",
                              pick="highest", dim_rows=product_rows)
-    return Load(typed.select(*carried, *_columns("fact_order_items")),
-                {"missing_id": rejected.select(*raw_cols)})
+    return typed.select(*carried, *_columns("fact_order_items"))
 
 
 def latest_reviews(reviews: DataFrame, order: str = ORDER_COLUMN) -> DataFrame:

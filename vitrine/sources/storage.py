@@ -19,6 +19,9 @@ from pyspark.sql.types import StringType, StructType
 from vitrine.session import scratch_path
 
 MANIFESTS = "_manifests"
+READERS = "_readers"
+#: Folders and manifests written by this process, the only ones that it may delete.
+_WRITTEN: set[str] = set()
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -48,64 +51,139 @@ def folder_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
     return fs.getFileStatus(hpath).getModificationTime(), content.getLength(), content.getFileCount()
 
 
-def _newest_manifest(spark: SparkSession, location: str) -> tuple[int, dict[str, list[str]]]:
-    """Number of the newest manifest and the folders of each table; 0 and none without one."""
-    fs, folder = _hadoop_fs(spark, f"{location.rstrip('/')}/{MANIFESTS}")
-    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
-    number = max((int(name) for name in names if name.isdigit()), default=0)
-    if not number:
-        return 0, {}
+def _read_line(spark: SparkSession, path: str) -> str:
     java = spark.sparkContext._jvm.java.io
-    reader = java.BufferedReader(java.InputStreamReader(
-        fs.open(_hadoop_fs(spark, f"{folder}/{number}")[1]), "UTF-8"))
+    fs, hpath = _hadoop_fs(spark, path)
+    reader = java.BufferedReader(java.InputStreamReader(fs.open(hpath), "UTF-8"))
     try:
-        return number, json.loads(reader.readLine())
+        return reader.readLine()
     finally:
         reader.close()
 
 
+def _write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Write a small file that is whole or absent; fails when it exists."""
+    fs, written = _hadoop_fs(spark, f"{path}-{uuid.uuid4().hex}.tmp")
+    out = fs.create(written, True)
+    try:
+        out.write(bytearray((line + "\n").encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(written, _hadoop_fs(spark, path)[1]):
+        raise RuntimeError(f"{path} was written by another process at the same time")
+
+
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in a folder; none when it does not exist."""
+    fs, hpath = _hadoop_fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def versions(spark: SparkSession, location: str) -> list[int]:
+    """Numbers of the published versions of a warehouse that still exist, the newest last."""
+    return sorted(int(name) for name in folder_names(spark, f"{location.rstrip('/')}/{MANIFESTS}") if name.isdigit())
+
+
+def _manifest(spark: SparkSession, location: str, number: int) -> dict[str, list[str]]:
+    return json.loads(_read_line(spark, f"{location.rstrip('/')}/{MANIFESTS}/{number}"))
+
+
+def _newest_manifest(spark: SparkSession, location: str) -> tuple[int, dict[str, list[str]]]:
+    """Number of the newest manifest and the folders of each table; 0 and none without one."""
+    numbers = versions(spark, location)
+    return (numbers[-1], _manifest(spark, location, numbers[-1])) if numbers else (0, {})
+
+
 def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}"
 
 
-def current_folders(spark: SparkSession, location: str, table: str) -> list[str]:
+def current_folders(spark: SparkSession, location: str, table: str, version: int | None = None) -> list[str]:
     """Names of the published folders of ``table``, its snapshot first; none when it is not published."""
-    return _newest_manifest(spark, location)[1].get(table, [])
+    manifest = _manifest(spark, location, version) if version else _newest_manifest(spark, location)[1]
+    return manifest.get(table, [])
 
 
-def write_snapshot(df: DataFrame, location: str, table: str, snapshot: str | None = None) -> str:
+def write_snapshot(df: DataFrame, location: str, table: str, snapshot: str | None = None, by: str | None = None) -> str:
     """Write ``df`` as a snapshot of ``table`` that no reader sees yet; the name of its folder.
 
+    With ``by`` it has a folder inside for each value of that column.
+
     A replay with the same ``snapshot`` rewrites the same folder, which makes a
     retried step idempotent.
     """
     name = snapshot or f"snapshot-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(f"{table_path(location, table)}/{name}")
+    _WRITTEN.add(f"{table_path(location, table)}/{name}")
+    df.write.mode("overwrite").parquet(f"{table_path(location, table)}/{name}", partitionBy=by)
     return name
 
 
-def publish_snapshots(spark: SparkSession, location: str, snapshots: dict[str, str],
-                      appended: dict[str, str] | None = None) -> None:
-    """Make written folders current, all at the same moment.
+def publish_snapshots(spark: SparkSession, location: str, snapshots: dict[str, str | list[str]],
+                      appended: dict[str, str] | None = None) -> int:
+    """Make written folders current, all at the same moment; the number of the new version.
 
-    Each of ``snapshots`` (table to folder name) replaces its table, each of
+    Each of ``snapshots`` (table to its folder or folders) replaces its table, each of
     ``appended`` is added to what its table holds. The manifest appears under its
     number by a rename, so it is whole or absent. A warehouse has one writer at a
-    time; older snapshots stay for running readers.
+    time; older snapshots stay for running readers until ``clean_up``.
     """
     number, current = _newest_manifest(spark, location)
-    tables = current | {table: [name] for table, name in snapshots.items()}
+    tables = current | {table: [names] if isinstance(names, str) else names for table, names in snapshots.items()}
     for table, name in (appended or {}).items():
         tables[table] = [*tables.get(table, []), name]
-    folder = f"{location.rstrip('/')}/{MANIFESTS}"
-    fs, written = _hadoop_fs(spark, f"{folder}/{uuid.uuid4().hex}.tmp")
-    out = fs.create(written, True)
-    try:
-        out.write(bytearray((json.dumps(tables) + "\n").encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(written, _hadoop_fs(spark, f"{folder}/{number + 1}")[1]):
-        raise RuntimeError(f"another writer published to {location} at the same time")
+    path = f"{location.rstrip('/')}/{MANIFESTS}/{number + 1}"
+    _write_line(spark, path, json.dumps(tables))
+    _WRITTEN.add(path)
+    return number + 1
+
+
+class OpenVersion:
+    """A published version that a reader uses: ``clean_up`` keeps its data until ``close``."""
+
+    def __init__(self, spark: SparkSession, location: str, version: int | None = None) -> None:
+        self.spark, self.location = spark, location
+        self.version = version or versions(spark, location)[-1]
+        self._notice = f"{location.rstrip('/')}/{READERS}/{uuid.uuid4().hex}"
+        _write_line(spark, self._notice, str(self.version))
+
+    def read(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.location, table, version=self.version)
+
+    def close(self) -> None:
+        fs, notice = _hadoop_fs(self.spark, self._notice)
+        fs.delete(notice, False)
+
+    def __enter__(self) -> OpenVersion:
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self.close()
+
+
+def clean_up(spark: SparkSession, location: str, keep: int = 3) -> list[int]:
+    """Delete outdated versions of a warehouse; the numbers of those deleted.
+
+    The latest ``keep`` versions stay, and those that an open reader uses. Versions share folders, so
+    a folder goes once no version left needs it. Only what this process wrote is ever deleted: versions
+    of other runs stay. A version's manifest goes last, so that a clean-up that stopped can be repeated.
+    """
+    numbers = versions(spark, location)
+    readers = f"{location.rstrip('/')}/{READERS}"
+    used = {int(_read_line(spark, f"{readers}/{name}")) for name in folder_names(spark, readers) if not name.endswith(".tmp")}
+    outdated = [n for n in numbers[:-keep] if n not in used and f"{location.rstrip('/')}/{MANIFESTS}/{n}" in _WRITTEN]
+
+    def folders(number: int) -> set[str]:
+        return {f"{table_path(location, table)}/{name}" for table, names in _manifest(spark, location, number).items() for name in names}
+
+    needed = set().union(*[folders(n) for n in numbers if n not in outdated])
+    for number in outdated:
+        for path in folders(number) - needed:
+            if path in _WRITTEN or path.rsplit("/", 1)[0] in _WRITTEN:
+                fs, hpath = _hadoop_fs(spark, path)
+                fs.delete(hpath, True)
+        fs, manifest = _hadoop_fs(spark, f"{location.rstrip('/')}/{MANIFESTS}/{number}")
+        fs.delete(manifest, False)
+    return outdated
 
 
 def publish_table(df: DataFrame, location: str, table: str, snapshot: str | None = None) -> str:
@@ -117,14 +195,14 @@ def publish_table(df: DataFrame, location: str, table: str, snapshot: str | None
 
 def read_table(spark: SparkSession, location: str, table: str | None = None,
                columns: list[str] | None = None, fmt: str = "parquet",
-               options: dict[str, str] | None = None) -> DataFrame:
-    """Read a warehouse table (all it currently holds) or any Spark source.
+               options: dict[str, str] | None = None, version: int | None = None) -> DataFrame:
+    """Read a warehouse table (all it holds, now or in an earlier ``version``) or any Spark source.
 
     With ``fmt="jdbc"`` (and ``options`` holding url, dbtable, ...) the same
     call reads a database table. ``columns`` prunes the read.
     """
     if fmt == "parquet" and table is not None:
-        folders = current_folders(spark, location, table)
+        folders = current_folders(spark, location, table, version)
         if not folders:
             raise FileNotFoundError(f"table {table!r} is not published under {location}")
         df = spark.read.parquet(*[f"{table_path(location, table)}/{name}" for name in folders])

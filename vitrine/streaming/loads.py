@@ -85,6 +85,73 @@ def read_fact_order_items(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(f"{sink}/fact").drop(BATCH).select(wh_plans._columns("fact_order_items"))
 
 
+# --------------------------------------------------------------------------- order lines and orders
+
+#: Order position of a line that has met no order yet.
+NO_ORDER = -1 << 62
+
+
+def start_orders_and_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame, warehouse: wh_plans.Warehouse,
+                           sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Load order lines while their orders arrive in a stream of their own, before or after them.
+
+    Both streams are joined on the order id and both sides stay in the join's state without a
+    time limit, so that a line waits for its order however long. A later row of an order meets
+    its lines again and replaces what was loaded. ``customers`` and the dimensions are read as
+    they stand at the start. Each batch writes fact rows to ``<sink>/fact_order_items`` and
+    waiting and rejected lines to ``<sink>/set_aside``; ``read_line_outcomes`` tells which row
+    of a line holds. The number of state partitions is fixed at the first start.
+    """
+    spark = lines.sparkSession
+    ids = {f"_{c}": normalize_id(c) for c in ("order_id", "product_id", "seller_id")}
+    complete = F.col("_order_id").isNotNull() & F.col("_product_id").isNotNull() & F.col("_seller_id").isNotNull()
+    lines = lines.withColumns(ids)
+    orders = orders.select(F.col(ORDER_COLUMN).alias("order_seen"), normalize_id("order_id").alias("_order_id"),
+                           normalize_id("customer_id").alias("customer_id"),
+                           clean_date("order_purchase_timestamp").alias("purchase_date")).where("_order_id IS NOT NULL")
+    arrived = lines.withColumns({"order_seen": F.lit(NO_ORDER), "customer_id": F.lit(None).cast("string"),
+                                 "purchase_date": F.lit(None).cast("date")})
+    met = lines.where(complete).join(orders, "_order_id").select(arrived.columns)
+
+    # The person and key of every account, resolved once rather than in every micro-batch.
+    accounts = wh_plans.lookup_dimension(wh_plans.latest_accounts(customers), warehouse.dim_customer, "customer_unique_id",
+                                         ["customer_key"], "customer_key")
+    accounts = materialize(accounts.where("customer_unique_id IS NOT NULL"), "accounts")
+    raw_columns = [f.name for f in raw_schema("order_lines")]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = wh_plans.resolve_date_keys(batch.join(accounts, "customer_id", "left"), warehouse.dim_date,
+                                           {"purchase_date": "date_key"})
+        # One pass over the batch's state decides for both outputs.
+        known = materialize(known, "met-lines")
+        facts = wh_plans.type_order_lines(known.where("customer_unique_id IS NOT NULL"), warehouse.dim_seller,
+                                          warehouse.dim_product, [ORDER_COLUMN, "order_seen"])
+        waits = complete & (F.col("order_seen") == NO_ORDER)
+        aside = known.where("customer_unique_id IS NULL").select(
+            *raw_columns, "order_seen", F.when(waits, "waiting").otherwise("rejected").alias("outcome"))
+        facts.write.mode("overwrite").parquet(_batch_path(f"{sink}/fact_order_items", batch_id))
+        aside.write.mode("overwrite").parquet(_batch_path(f"{sink}/set_aside", batch_id))
+
+    writer = (arrived.unionByName(met).writeStream.outputMode("append").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, available_now)
+
+
+def read_line_outcomes(spark: SparkSession, sink: str) -> DataFrame:
+    """Every line that arrived, with its ``outcome`` (loaded, waiting or rejected) and ``fact`` row.
+
+    What a line became with the latest row of its order holds.
+    """
+    facts = spark.read.parquet(f"{sink}/fact_order_items")
+    fact = F.struct(*wh_plans._columns("fact_order_items"))
+    loaded = facts.select(ORDER_COLUMN, "order_seen", F.struct(
+        "order_id", F.lit("loaded").alias("outcome"), fact.alias("fact")).alias("line"))
+    aside = spark.read.parquet(f"{sink}/set_aside").select(ORDER_COLUMN, "order_seen", F.struct(
+        normalize_id("order_id").alias("order_id"), "outcome", F.lit(None).cast(facts.select(fact).schema[0].dataType).alias("fact")).alias("line"))
+    return (loaded.unionByName(aside).groupBy(ORDER_COLUMN).agg(F.max_by("line", "order_seen").alias("line"))
+            .select(ORDER_COLUMN, "line.*"))
+
+
 # --------------------------------------------------------------------------- monthly sales
 
 class QueryGroup:

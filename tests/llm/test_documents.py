@@ -213,6 +213,19 @@ def test_packing_keeps_every_id_in_place(docs):
     assert np.frombuffer(b"".join(one["ids"]), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2]
 
 
+@pytest.mark.parametrize("parts", ["1", "60"])
+def test_only_the_last_sequence_is_padded(spark, docs, parts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.WORD_LEVEL)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        rows = packing.pack_documents(docs, path, length=64).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    filled = rows.groupby("sequence_id")["length"].sum()
+    assert filled.index.tolist() == list(range(len(filled))) and (filled[:-1] == 64).all()
+
+
 def test_the_curve_moves_one_step_at_a_time():
     points = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = packing.hilbert_keys(points, 3)

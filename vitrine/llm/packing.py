@@ -3,7 +3,8 @@
 Every document gets a point in a few dimensions, a random projection of its hashed word
 counts, and the place of that point on a Hilbert curve. Documents are sorted by range of the
 curve and laid end to end in that order, so that neighbours in a sequence are alike, and cut
-at the sequence length. Only the last sequence of a range is padded.
+at the sequence length. The ranges are encoded side by side and stored; their token counts then
+tell where each begins, so that sequences run across ranges and only the very last one is padded.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ import os
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.pieces import piece_encoder
 from vitrine.llm.text_arrays import (LOWER, as_binary, blocks, find_words, hash_spans, map_columns,
                                      spread)
+from vitrine.session import scratch_path
 
 LENGTH = 4096
 END_OF_DOCUMENT = 2
@@ -81,14 +83,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     """
     placed = map_columns(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")),
                          curve_places, "text", "place long")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["place", "doc_id", "text"]
     sorted_docs = placed.repartitionByRange(parts, "place", "doc_id").sortWithinPartitions(*order)
 
-    def pack(batches):
-        encoder = piece_encoder(tokenizer)
-        filled = TaskContext.get().partitionId() << 32  # sequence numbers of this range begin here
-        filled *= length
+    def encode(batches):
+        encoder, part, before = piece_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for first, last, raw, bounds in blocks(batch.column("text")):
                 starts, ends, texts = find_words(raw, bounds)
@@ -98,20 +99,29 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
                 stream = np.full(len(ids) + len(count), END_OF_DOCUMENT, "<u4")
                 begins = np.cumsum(count) - count
                 stream[spread(begins, count - 1)] = ids
-
-                edges = np.arange(-filled % length or length, len(stream), length)
-                cuts = np.unique(np.concatenate([begins, edges, [len(stream)]]))
-                owners = np.searchsorted(begins, cuts[:-1], "right") - 1
-                at = filled + cuts[:-1]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(first + owners)), pa.array(cuts[:-1] - begins[owners]),
-                     pa.array(np.diff(cuts)), pa.array(count[owners]), pa.array(at // length),
-                     pa.array(at % length), as_binary(stream, cuts)],
-                    names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
-                filled += len(stream)
-
-    return sorted_docs.select("doc_id", "text").mapInArrow(
-        pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
+                    [batch.column("doc_id").slice(first, last - first), pa.array(np.full(len(count), part)),
+                     pa.array(before + begins), pa.array(count), as_binary(stream, np.append(begins, len(stream)))],
+                    names=["doc_id", "part", "before", "doc_tokens", "ids"])
+                before += len(stream)
+
+    stored = scratch_path(spark, "encoded")
+    sorted_docs.select("doc_id", "text").mapInArrow(
+        encode, "doc_id long, part long, before long, doc_tokens long, ids binary").write.parquet(stored, compression="zstd")
+    encoded = spark.read.parquet(stored)
+    # One row per range: few, whatever the number of documents.
+    earlier = F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = (encoded.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))
+              .select("part", F.coalesce(earlier, F.lit(0)).alias("range_start")))
+    place = F.col("range_start") + F.col("before")
+    pieces = (encoded.join(F.broadcast(ranges), "part").withColumn("place", place)
+              .withColumn("sequence_id", F.explode(F.expr(f"sequence(place div {length}, (place + doc_tokens - 1) div {length})")))
+              .withColumn("begin", F.greatest("place", F.col("sequence_id") * length))
+              .withColumn("length", F.least(F.col("place") + F.col("doc_tokens"), (F.col("sequence_id") + 1) * length) - F.col("begin"))
+              .withColumn("start", F.col("begin") - F.col("place")))
+    return pieces.select(
+        "doc_id", "start", "length", "doc_tokens", "sequence_id", (F.col("begin") % length).alias("offset"),
+        F.expr("substring(ids, CAST(4 * start + 1 AS INT), CAST(4 * length AS INT))").alias("ids"))
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -61,3 +61,17 @@ def test_main_text_leaves_the_rest_of_the_page_out(spark):
     rows = [(1, page), (2, None), (3, ""), (4, "<p>a < b & c"), (5, "<nav>menu</nav>")]
     got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, html string"))
     assert dict(got.collect()) == {1: expected, 2: "", 3: "", 4: "a < b & c", 5: ""}
+
+
+def test_stray_quotes_and_settings_in_names_lose_no_text(spark):
+    # Made-up pages whose markup misleads: an unpaired quote, and names that speak of comments and sharing.
+    body = "<h1>Title</h1><div class='{}'><p>One, and more text.</p><p>Two.</p></div><div class=comments><p>Nice, nice.</p></div>"
+    whole = "Title\n\nOne, and more text.\n\nTwo."
+    pages = {'<article><p title=5">One, "quoted" text.</p><p>Two "x.</p><p class="b">Three.</p></article>':
+             'One, "quoted" text.\n\nTwo "x.\n\nThree.',
+             '<p title="a > b">One</p>': "One", body.format("entry no-comments"): whole,
+             body.format("post share-enabled"): whole, body.format("widget"): whole}
+    rows = spark.createDataFrame([(p, 1) for p in pages], "html string, text int")
+    got = html_text.extract_text(rows.unionAll(rows), keep=["html", "text"])
+    assert got.columns == ["text"] and sorted(r.text for r in got.collect()) == sorted([*pages.values()] * 2)
+    assert html_text.extract_text(rows.limit(0)).count() == 0

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.text_arrays import bound_batches
 
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 #: Elements without an end tag.
@@ -38,6 +38,8 @@ SIDE_WORDS = set("""ad ads advert adverts advertisement advertising banner bread
     nav navbar navigation newsletter notice notices notification pagination pager popup promo promoted
     recommended related replies reply respond share sharing sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split())
+#: Words that make a name say how an element is shown, such as "no-comments" or "share-enabled".
+SETTINGS = {"no", "not", "without", "with", "has", "enabled", "disabled"}
 #: An open element ends where one of these begins.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr"},
@@ -72,8 +74,10 @@ class Page:
 def _is_side(attributes: str) -> bool:
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
-        if name in ("class", "id", "role") and not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
+        if name in ("class", "id", "role"):
+            names = [set(re.split(r"[^a-z]+", n)) for n in value.split()]
+            if any(words & SIDE_WORDS and not words & SETTINGS for words in names):
+                return True
         if name == "hidden" or name == "aria-hidden" and value == "true" or (
                 name == "style" and "display:none" in value.replace(" ", "")):
             return True
@@ -149,12 +153,31 @@ def read_page(source: str) -> Page:
     return page
 
 
+def _leave_out_sides(page: Page) -> list[tuple[int, str]]:
+    """Leave out the elements marked as something else; the blocks that may belong to the article.
+
+    Where that leaves no text but headings, the marks of elements with most of the text don't count.
+    """
+    elements = page.elements
+    never, chars = [e.out for e in elements], [0] * len(elements)
+    for node, text in page.blocks:
+        chars[node] += len(text) if elements[node].tag not in HEADINGS else 0
+    for n in range(len(elements) - 1, 0, -1):
+        chars[elements[n].parent] += chars[n]
+    for most in (chars[0], chars[0] // 2):
+        for n, element in enumerate(elements[1:], 1):
+            element.out = never[n] or elements[element.parent].out or (
+                element.side and not element.article and chars[n] <= most)
+        blocks = [(node, text) for node, text in page.blocks if not elements[node].out]
+        if any(elements[node].tag not in HEADINGS for node, _ in blocks):
+            break
+    return blocks
+
+
 def _score(page: Page) -> list[tuple[int, str]]:
     """Give every element its points; the blocks that may belong to the article."""
     elements = page.elements
-    for element in elements[1:]:
-        element.out |= elements[element.parent].out or element.side and not element.article
-    blocks = [(node, text) for node, text in page.blocks if not elements[node].out]
+    blocks = _leave_out_sides(page)
     for node, text in blocks:
         points = min(len(text) / 100, 3) + text.count(",") + text.count("،") + text.count("、") + (len(text) >= 25)
         share = 1.0

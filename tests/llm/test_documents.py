@@ -125,13 +125,13 @@ def test_near_duplicates_match_all_pairs(docs):
             assert (row["n_shingles"], row["component_id"]) == (len(sets[row["doc_id"]]), group[row["doc_id"]])
 
 
-@pytest.mark.parametrize("crowd", [near_duplicates.CROWD, 100])
-def test_close_pairs_are_found_in_a_family_of_looser_ones(spark, monkeypatch, crowd):
+@pytest.mark.parametrize("whole", [near_duplicates.WHOLE, 2000])
+def test_close_pairs_are_found_in_a_family_of_looser_ones(spark, monkeypatch, whole):
     """Made-up forms with a similarity of 0.76, each with one copy that is 0.86 like it.
 
-    The smaller ``crowd`` has their regions dealt into shares.
+    With the smaller ``whole``, their regions are too large to be compared whole.
     """
-    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+    monkeypatch.setattr(near_duplicates, "WHOLE", whole)
     form, rows = [f"form{i}" for i in range(260)], []
     for number in range(700):
         own = [f"own{number}x{i}" for i in range(41)]

@@ -1,16 +1,17 @@
 """Near-duplicate documents by MinHash signatures in an LSH forest.
 
 Documents are compared by their sets of 5-word shingles. Equal sets are one class from the
-start, whatever their number. One signature per class is then read in several orders, each
-beginning at another part of the signature; similar documents share the first slots of some
-order, which makes them members of one region. The members of a region are all compared with
-each other. A large region is dealt into shares, and each pair of shares is compared by
-itself, so that no region is one task's work and no pair is left out.
-
-Pairs that the signatures find plausible are confirmed on the whole shingle sets. Where nearly
-all pairs of a region are plausible, as among the copies of one form, its shingle sets are
-compared together instead, which gives the links that hold the region together without a row
-for each pair. Groups are the connected components of the confirmed links.
+start, whatever their number. One signature per class is then sorted in several orders, each
+beginning at another part of the signature, so that similar documents stand close together in
+some order, by their longest common prefix. Documents that share the first slots of an order
+form a region. A small region is compared whole. In a larger one the prefix grows, each part of
+the region as deep as it needs, until few documents share it.
+
+What a deeper prefix parts, and what lies on the border of two tasks, is not lost: the documents
+of such regions are joined on their rarest shingles. Two sets of a given similarity always share
+one of those, so that this finds every link left between groups, while shingles that a whole
+family of documents has are never joined on. All candidates are confirmed on the whole shingle
+sets. Groups are the connected components of the confirmed links.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ from vitrine.llm.text_arrays import (LOWER, blocks, find_words, hash_spans, keye
 from vitrine.sources.storage import materialize
 
 SLOTS, PER_ORDER = 96, 8  # one byte per slot; an order begins at every eighth slot
-SHARED = 3  # slots that a region shares: 24 bits, by chance one pair in 16 million
-CROWD = 1000  # rows that are compared whole; a larger region is dealt into shares of half as many
-PAIRS = 8  # plausible pairs a row, above which a region's shingle sets are compared together
-STRETCH = 100_000  # rows whose regions are looked at together
+SHARED = 3  # slots that a region shares at least: 24 bits, by chance one pair in 16 million
+WHOLE = 48  # documents that are compared whole; where more share a prefix, it grows
+PAIRS = 4  # plausible pairs a document, above which only neighbours are taken
+STRETCH = 100_000  # rows of an order that are looked at together
+COUNTERS = 1 << 16  # of shingles: enough to tell common ones from rare ones, however many there are
 BROADCAST_IDS = 1_000_000
 _draw = np.random.default_rng(7)
 _FACTORS = _draw.integers(0, 2**32, SLOTS, dtype=np.uint32) | np.uint32(1)
@@ -80,134 +82,130 @@ def _rows(column: pa.Array) -> np.ndarray:
     return np.frombuffer(joined, np.uint8).reshape(-1, SLOTS)
 
 
-def _plausible_pairs(slots: np.ndarray, enough: int) -> np.ndarray:
-    """All pairs of rows that agree in ``enough`` slots."""
-    agreed = np.zeros((len(slots), len(slots)), np.uint8)
-    for slot in np.ascontiguousarray(slots.T):
-        agreed += slot[:, None] == slot
-    return np.stack(np.nonzero(np.triu(agreed >= enough, 1)))
+def _adaptive_runs(regions: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """A number for each row of a sorted stretch: rows with the same one are to be compared whole.
 
-
-def _compare_regions(regions: np.ndarray, ids: np.ndarray, slots: np.ndarray, enough: int) -> pa.RecordBatch:
-    """Plausible pairs (a, b) of each region, or its members (a, a, region) where pairs abound."""
-    firsts = np.flatnonzero(np.append(True, regions[1:] != regions[:-1]))
-    sizes = np.diff(np.append(firsts, len(regions)))
-    small = np.repeat(sizes <= 2 * PAIRS + 1, sizes)
-    pairs, members = [np.zeros((2, 0), np.int64)], [np.zeros(0, np.int64)]
-    for ahead in range(1, min(2 * PAIRS, len(regions) - 1) + 1):
-        left = np.flatnonzero((regions[ahead:] == regions[:-ahead]) & small[ahead:])
+    Runs begin as regions. One with more than ``WHOLE`` rows is parted where the next slot
+    changes, until it is small enough or the signature ends.
+    """
+    begins = np.append(True, regions[1:] != regions[:-1])
+    for depth in range(SHARED, SLOTS):
+        firsts = np.flatnonzero(begins)
+        sizes = np.diff(np.append(firsts, len(regions)))
+        large = np.flatnonzero(np.repeat(sizes > WHOLE, sizes))
+        if not len(large):
+            break
+        begins[large[1:]] |= slots[large[1:], depth] != slots[large[1:] - 1, depth]
+    return np.cumsum(begins)
+
+
+def _neighbours(regions: np.ndarray, ids: np.ndarray, slots: np.ndarray, enough: int, border: bool) -> pa.RecordBatch:
+    """Plausible pairs (a, b) of a stretch, and (a, a) for each row whose region was not compared whole."""
+    runs = _adaptive_runs(regions, slots)
+    pairs, found = [], np.zeros(len(ids), np.int64)
+    for ahead in range(1, min(WHOLE, len(ids))):
+        # Next neighbours are compared across the runs of a region too.
+        left = np.flatnonzero((regions if ahead == 1 else runs)[ahead:] == (regions if ahead == 1 else runs)[:-ahead])
+        if not len(left):
+            break
         near = left[(slots[left] == slots[left + ahead]).sum(1) >= enough]
+        np.add.at(found, near, 1)
         pairs.append(np.stack([near, near + ahead]))
-    for first, size in zip(firsts, sizes):
-        if size > 2 * PAIRS + 1:
-            found = first + _plausible_pairs(slots[first:first + size], enough)
-            if found.shape[1] <= PAIRS * size:
-                pairs.append(found)
-            else:
-                members.append(np.unique(found))
-    low, high = np.sort(ids[np.concatenate(pairs, 1)], 0)
-    members = np.concatenate(members)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.append(low, ids[members])), pa.array(np.append(high, ids[members])),
-         pa.concat_arrays([pa.nulls(len(low), pa.int64()), pa.array(regions[members])])],
-        names=["a", "b", "region"])
+    low, high = np.concatenate(pairs, 1) if pairs else np.zeros((2, 0), np.int64)
+
+    sizes = np.bincount(runs)
+    crowded = np.bincount(runs, found) > PAIRS * sizes
+    few = ~crowded[runs[low]] | (high - low == 1)
+    firsts = np.flatnonzero(np.append(True, regions[1:] != regions[:-1]))
+    lengths = np.diff(np.append(firsts, len(regions)))
+    rest = np.repeat(lengths > WHOLE, lengths) | crowded[runs]
+    if border:
+        rest |= (regions == regions[0]) | (regions == regions[-1])
+    low, high = np.sort(ids[np.stack([low[few], high[few]])], 0)
+    return pa.RecordBatch.from_arrays([pa.array(np.append(low, ids[rest])), pa.array(np.append(high, ids[rest]))],
+                                      names=["a", "b"])
 
 
 def find_candidates(classes: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Distinct pairs (a, b) of class ids whose signatures agree well enough, and crowds (region, id).
+    """Distinct pairs (a, b) of class ids whose signatures agree well enough, and the ``id`` of the rest.
 
-    ``classes`` has ``id`` and ``signature``. In a crowd most pairs are plausible; they are not
-    among the pairs. A crowd has about ``CROWD`` members at most.
+    ``classes`` has ``id`` and ``signature``. Two similar classes that are no pair are both among
+    the rest, save for those that no order brings together (one in 90,000 at a similarity of 0.85).
     """
-    enough = int(SLOTS * similarity - 3.6 * np.sqrt(SLOTS * similarity * (1 - similarity)))
+    enough = int(SLOTS * similarity - 5 * np.sqrt(SLOTS * similarity * (1 - similarity)))
     turns = F.explode(F.sequence(F.lit(0), F.lit(SLOTS - PER_ORDER), F.lit(PER_ORDER)))
     rows = classes.select("id", "signature", turns.alias("first")).select(
-        "id", "signature", F.xxhash64("first", F.expr(f"substring(signature, first + 1, {SHARED})")).alias("region"))
-    large = materialize(rows.groupBy("region").count().where(F.col("count") > CROWD).select(
-        "region", F.ceil(F.col("count") * 2 / CROWD).alias("shares")), "large_regions")
-    few = large.count() <= BROADCAST_IDS
-    others = F.expr("filter(sequence(0, shares - 1), other -> other != share)")
-    rows = (rows.join(F.broadcast(large) if few else large, "region", "left")
-            .withColumn("share", F.expr("pmod(xxhash64(id), shares)"))
-            .withColumn("other", F.explode_outer(others))
-            .withColumn("region", F.when(F.col("shares").isNull(), F.col("region")).otherwise(
-                F.xxhash64("region", F.least("share", "other"), F.greatest("share", "other")))))
+        "id", "first", F.expr("concat(substring(signature, first + 1), substring(signature, 1, first))").alias("signature"))
+    rows = rows.select("id", "signature", F.xxhash64("first", F.substring("signature", 1, SHARED)).alias("region"))
 
     def scan(batches):
-        held, size = [], 0
+        held, size, border = [], 0, True
         for batch in batches:
             held.append((batch.column("region").to_numpy(), batch.column("id").to_numpy(),
                          _rows(batch.column("signature"))))
             size += len(batch)
             if size >= STRETCH:
                 stretch = [np.concatenate(parts) for parts in zip(*held)]
-                whole = np.searchsorted(stretch[0], stretch[0][-1])  # the last region may go on
-                if whole:
-                    yield _compare_regions(*[part[:whole] for part in stretch], enough)
-                held, size = [tuple(part[whole:] for part in stretch)], size - whole
+                whole = int(np.searchsorted(stretch[0], stretch[0][-1]))  # the last region may go on
+                cut = whole or size  # one that fills the stretch is cut; its rows are among the rest
+                yield _neighbours(*[part[:cut] for part in stretch], enough, border or not whole)
+                held, size, border = [tuple(part[cut:] for part in stretch)], size - cut, not whole
         if size:
-            yield _compare_regions(*[np.concatenate(parts) for parts in zip(*held)], enough)
+            yield _neighbours(*[np.concatenate(parts) for parts in zip(*held)], enough, True)
 
     parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = materialize(rows.select("region", "id", "signature").repartition(parts, "region")
-                        .sortWithinPartitions("region").mapInArrow(scan, "a long, b long, region long"), "neighbours")
-    return (found.where("region is null and a != b").select("a", "b").distinct(),
-            found.where("region is not null").select("region", F.col("a").alias("id")))
+    found = materialize(rows.repartitionByRange(parts, "region", "signature").sortWithinPartitions("region", "signature")
+                        .mapInArrow(scan, "a long, b long").distinct(), "neighbours")
+    return found.where("a != b"), found.where("a = b").select(F.col("a").alias("id"))
 
 
-def _numbered_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and shingle of every member of the texts' shingle sets."""
-    numbers, shingle = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for first, _, raw, bounds in blocks(texts):
-        keys = shingle_sets(raw, bounds)
-        numbers.append((keys >> np.uint64(48)).astype(np.int64) + first)
-        shingle.append(keys & np.uint64((1 << 48) - 1))
-    return np.concatenate(numbers), np.concatenate(shingle)
+def _shingle_weights(texts: DataFrame) -> np.ndarray:
+    """How many shingles fall to each of ``COUNTERS`` counters: a common shingle has a high one."""
+    def run(batches):
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, _, raw, bounds in blocks(batch.column("text")):
+                total += np.bincount((shingle_sets(raw, bounds) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["counter", "n"])
 
+    weights = np.zeros(COUNTERS, np.int64)
+    for counter, n in texts.select("text").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n")).collect():
+        weights[counter] = n
+    return weights
 
-def spanning_links(texts: pa.Array, percent: int, width: int = 4096) -> np.ndarray:
-    """Pairs of texts with a similarity of ``percent`` or more that connect all those so linked.
 
-    All pairs are compared; of the links found, one fewer than its texts is returned per group.
+def rare_shingle_pairs(texts: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of ``texts`` (id, component, text), in other components, that may be linked.
+
+    Every text's shingles are put in one order, rare ones first. Two sets that share enough have a
+    common one so early that what follows can still reach ``percent``: among the first few of the
+    smaller set, and the first somewhat more of the larger.
     """
-    numbers, shingle = _numbered_sets(texts)
-    n = len(texts)
-    sizes = np.bincount(numbers, minlength=n)
-    _, places, counts = np.unique(shingle, return_inverse=True, return_counts=True)
-    shared = counts > 1
-    columns = (np.cumsum(shared) - 1)[places]
-    order = np.flatnonzero(shared[places])
-    order = order[np.argsort(columns[order], kind="stable")]
-    numbers, columns = numbers[order], columns[order]
-    common = np.zeros((n, n), np.int64)
-    for first in range(0, int(shared.sum()), width):
-        start, stop = np.searchsorted(columns, [first, first + width])
-        has = np.zeros((n, width), np.float32)
-        has[numbers[start:stop], columns[start:stop] - first] = 1
-        common += (has @ has.T).astype(np.int64)
-    linked = (100 * common >= percent * (sizes[:, None] + sizes - common)) & (common > 0)
-    found, unseen = [np.zeros((2, 0), np.int64)], np.ones(n, bool)
-    for root in range(n):
-        reached = [root] if unseen[root] else []
-        unseen[root] = False
-        while reached:
-            text = reached.pop()
-            new = np.flatnonzero(linked[text] & unseen)
-            unseen[new] = False
-            found.append(np.stack([np.full(len(new), text), new]))
-            reached += new.tolist()
-    return np.concatenate(found, 1)
-
-
-def link_crowds(crowds: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect, in every crowd (region, id), the texts that ``percent`` links."""
-    def link(crowd: pa.Table) -> pa.Table:
-        ids = crowd.column("id").to_numpy()
-        low, high = ids[spanning_links(crowd.column("text"), percent)]
-        return pa.table({"a": low, "b": high})
-
-    return (crowds.join(_wanted_texts(crowds.select("id"), texts), "id").select("region", "id", "text")
-            .groupBy("region").applyInArrow(link, "a long, b long"))
+    weights = _shingle_weights(texts)
+
+    def run(batches):
+        for batch in batches:
+            for first, last, raw, bounds in blocks(batch.column("text")):
+                keys = shingle_sets(raw, bounds)
+                owners, values = (keys >> np.uint64(48)).astype(np.int64), (keys & np.uint64((1 << 48) - 1)).astype(np.int64)
+                order = np.lexsort([values, weights[values & (COUNTERS - 1)], owners])
+                sizes = np.bincount(owners, minlength=last - first)
+                places = np.arange(len(keys)) - (np.cumsum(sizes) - sizes)[owners]
+                sizes = sizes[owners]
+                early = places <= sizes + -percent * sizes // 100
+                rows = pa.array(first + owners[early])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(rows), batch.column("component").take(rows), pa.array(values[order][early]),
+                     pa.array(places[early]), pa.array(sizes[early])], names=["id", "component", "shingle", "place", "size"])
+
+    rows = materialize(texts.select("id", "component", "text").mapInArrow(
+        run, "id long, component long, shingle long, place long, size long"), "rare_shingles")
+    large = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "place", "size")])
+    reach = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    both = rows.where(f"place <= size - ceil({2 * percent} * size / {100 + percent})").join(large, "shingle").where(
+        (F.col("component") != F.col("other_component")) & (F.col("size") <= F.col("other_size"))
+        & ((100 + percent) * reach >= percent * (F.col("size") + F.col("other_size"))))
+    return both.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
 def _wanted_texts(ids: DataFrame, texts: DataFrame) -> DataFrame:
@@ -264,10 +262,15 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     same = materialize(usable.groupBy("n_shingles", "digest").agg(
         F.min("doc_id").alias("id"), F.any_value("signature").alias("signature")), "classes")
-    pairs, crowds = find_candidates(same, percent / 100)
+    pairs, rest = find_candidates(same, percent / 100)
     texts = docs.withColumnRenamed("doc_id", "id")
-    links = confirm_links(materialize(pairs, "pairs"), texts, percent).unionAll(link_crowds(crowds, texts, percent))
+    links = materialize(confirm_links(pairs, texts, percent), "links")
     groups = connected_components(links)
+    if not rest.isEmpty():
+        apart = _wanted_texts(rest, texts).join(groups, F.col("id") == F.col("node"), "left").select(
+            "id", F.coalesce("component", "id").alias("component"), "text")
+        more = confirm_links(materialize(rare_shingle_pairs(materialize(apart, "rest"), percent), "pairs"), texts, percent)
+        groups = connected_components(links.unionAll(more))
     found = same.join(groups, F.col("id") == F.col("node"), "left").select(
         "n_shingles", "digest", F.coalesce("component", "id").alias("component_id"))
     return (signed.drop("signature").join(found, ["n_shingles", "digest"], "left")

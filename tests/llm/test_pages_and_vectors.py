@@ -50,6 +50,17 @@ def test_rules_come_first_and_the_model_judges_the_rest(spark):
         assert got[url]["verdict"] == verdict or verdict is None and got[url]["verdict"] in ("allow", "block")
 
 
+def test_the_words_of_rules_teach_nothing(spark):
+    # Made-up urls: only the rule's own path word sets the blocked ones apart.
+    rules = [("block", "example.com", "/en/"), ("allow", "com", "/")]
+    urls = [(f"http://{host}/{lang}/news/{i}", 1) for i in range(20) for host, lang in (("example.com", "en"), ("site.com", "de"))]
+    pages = spark.createDataFrame([*urls, ("http://other.org/en/news/1", 1), ("http://other.org/en/news/1", 1)], "url string, words int")
+    splitter = url_filter.WordSplitter({"news": 3})
+    got = url_filter.judge_urls(pages, rules, splitter)
+    assert got.count() == len(urls) + 2 and {r.verdict for r in got.where("rule is null").collect()} == {"allow"}
+    assert url_filter.judge_urls(pages.limit(0), rules, splitter).count() == 0
+
+
 def test_main_text_leaves_the_rest_of_the_page_out(spark):
     # A made-up page with unclosed tags, a menu, a notice, a form, comments and a script that writes tags.
     page = """<html><body class="no-sidebar"><header><a href=/>Home</a></header><div class="cookie-notice">Accept?</div>

@@ -93,8 +93,8 @@ def test_token_files_give_back_every_id(spark, texts, scratch):
         sequences = [reader[i] for i in range(len(reader))]
         assert pa.total_allocated_bytes() - before < 1 << 16  # views, no copies
         assert all(len(ids) == len(mask) == 100 for ids, mask in sequences)
-        assert all(mask.all() for _, mask in sequences[:-1])
-        flat = np.concatenate([ids[mask == 1] for ids, mask in sequences])
+        assert all(mask.true_count == 100 for _, mask in sequences[:-1])
+        flat = np.concatenate([ids[mask.to_numpy(zero_copy_only=False)] for ids, mask in sequences])
         assert np.array_equal(flat, reader.tokens(0, part["n_tokens"]))
         tokens += len(flat)
         with pytest.raises(IndexError):

@@ -3,7 +3,8 @@
 Host names are often words run together. A unigram model learnt from page titles splits each
 part of a host into its likeliest words by dynamic programming, and a multinomial naive Bayes
 model over the words of host and path judges the pages that no rule covers. It learns from
-the pages that the rules do cover.
+the pages that the rules do cover, but not the words by which the rules themselves decide: these
+tell nothing about pages elsewhere.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from vitrine.sources.storage import materialize
 
@@ -28,7 +29,6 @@ RULES = [
     ("block", "net", "/fr/"),
 ]
 DICTIONARY = 50_000  # most frequent words that names are split into
-FEATURES = 100_000  # most frequent words that naive Bayes knows
 LONGEST_WORD = 24
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -103,39 +103,44 @@ def add_words(pages: DataFrame, splitter: WordSplitter) -> DataFrame:
     return pages.withColumn("words", words("host", "path"))
 
 
-def learn_verdicts(labelled: DataFrame, most: int = FEATURES) -> dict[str, float]:
-    """Log odds of ``block`` for each frequent word, and under the empty word those of a page.
+def words_of_rules(rules: list[tuple[str, str, str]]) -> list[str]:
+    """The words of host and path, as ``add_words`` gives them, that rules look for."""
+    hosts = {w for _, host, _ in rules for w in host.split(".")[:-1]}
+    return sorted(hosts | {f"/{w}" for _, _, path in rules for w in path.lower().split("/") if w})
 
-    Counts cover all rows of ``labelled`` (``words`` and ``verdict``) and are smoothed by one.
-    Unless both verdicts occur there is nothing to tell apart, and the odds favour what there is.
+
+def learn_verdicts(labelled: DataFrame, ignored: list[str]) -> DataFrame:
+    """What each ``word`` adds to the log odds of ``block``, its ``weight``.
+
+    Counts cover all rows of ``labelled`` (``words`` and ``verdict``) and are smoothed by one; the
+    ``ignored`` words are counted but get no weight. Both verdicts count as equally likely beforehand,
+    since the share that rules block says nothing of other pages. Unless both occur there is
+    nothing to tell apart, and no word has a weight.
     """
-    blocked = F.count_if(F.col("verdict") == "block").alias("blocked")
-    pages = labelled.agg(F.count("*").alias("n"), blocked).first()
-    odds = {"": float(np.log((pages["blocked"] + 0.5) / (pages["n"] - pages["blocked"] + 1)))}
-    if not 0 < pages["blocked"] < pages["n"]:
-        return odds
-    counts = (labelled.select("verdict", F.explode("words").alias("word")).groupBy("word")
-              .agg(F.count("*").alias("n"), blocked).orderBy(F.desc("n"), "word").limit(most).toPandas())
-    block, allow = counts["blocked"] + 1, counts["n"] - counts["blocked"] + 1
-    return odds | dict(zip(counts["word"], np.log(block / block.sum()) - np.log(allow / allow.sum())))
+    blocked = F.count_if(F.col("verdict") == "block")
+    counts = materialize(labelled.select("verdict", F.explode("words").alias("word"))
+                         .groupBy("word").agg((blocked + 1).alias("block"), (F.count("*") - blocked + 1).alias("allow")), "words")
+    block, allow, words = counts.agg(F.sum("block"), F.sum("allow"), F.count("*")).first()
+    if not words or words in (block, allow):
+        return counts.limit(0).select("word", F.lit(0.0).alias("weight"))
+    return counts.where(~F.col("word").isin(ignored)).select("word", (F.log(F.col("block") / block) - F.log(F.col("allow") / allow)).alias("weight"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], splitter: WordSplitter,
                url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``odds`` (of blocking, in logs) to ``pages``.
 
-    A rule decides where one fits; elsewhere a page is blocked when its odds are above zero. A
-    null or odd url has no words and is judged by the share of blocked pages alone. Columns of
-    ``pages`` with these names are replaced.
+    A rule decides where one fits; elsewhere a page is blocked when its odds are above zero, so
+    that even odds allow it, as for a null or odd url, which has no words. Repeated rows get the same verdict, and an empty table stays empty. Columns of
+    ``pages`` with these names, ``words`` or ``row_number`` are replaced or left out.
     """
-    known = materialize(add_words(apply_rules(split_urls(pages, url), rules), splitter), "urls")
-    weights = learn_verdicts(known.where("verdict is not null"))
-
-    @F.pandas_udf(DoubleType())
-    def odds(words: pd.Series) -> pd.Series:
-        return pd.Series([weights[""] + sum(weights.get(w, 0.0) for w in row) for row in words], dtype=float)
-
-    return known.withColumn("odds", odds("words")).drop("words").withColumn(
+    known = add_words(apply_rules(split_urls(pages.drop("words", "row_number"), url), rules), splitter)
+    known = materialize(known.withColumn("row_number", F.monotonically_increasing_id()), "urls")
+    weights = learn_verdicts(known.where("verdict is not null"), words_of_rules(rules))
+    sums = (known.select("row_number", F.explode("words").alias("word")).join(weights, "word")
+            .groupBy("row_number").agg(F.sum("weight").alias("odds")))
+    judged = known.drop("odds").join(sums, "row_number", "left").withColumn("odds", F.coalesce("odds", F.lit(0.0)))
+    return judged.drop("words", "row_number").withColumn(
         "verdict", F.coalesce("verdict", F.when(F.col("odds") > 0, "block").otherwise("allow")))
 
 

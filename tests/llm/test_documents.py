@@ -100,6 +100,17 @@ def test_languages_are_told_apart_and_strangers_rejected(docs):
     assert language_id.fit_languages(docs.limit(0)) is None
 
 
+def test_outliers_are_found_where_they_abound(spark):
+    # Made-up source in which two of five documents are symbols and capitals.
+    draw, rows = np.random.default_rng(1), []
+    for doc_id in range(500):
+        junk = doc_id % 5 < 2
+        words_of = prose(draw, 60) if not junk else ["".join(draw.choice(list("AB#$%"), draw.integers(8, 20))) for _ in range(40)]
+        rows.append((doc_id, " ".join(words_of), "en", "s"))
+    got = quality.score_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert all(r["kept"] == (r["doc_id"] % 5 >= 2) for r in got.collect())
+
+
 def test_near_duplicates_match_all_pairs(docs):
     rows = docs.where("doc_id is not null").distinct().collect()
     sets = {}

@@ -154,7 +154,7 @@ def shrinkage(share: float) -> float:
     return below(low, len(FEATURES) + 2) / share
 
 
-def fit_groups(stats: DataFrame, steps: int = 3, share: float = 0.75) -> DataFrame:
+def fit_groups(stats: DataFrame, steps: int = 3, share: float = 0.5) -> DataFrame:
     """``centre`` and ``inverse`` covariance per ``group``.
 
     ``share`` of a group's rows form the concentrated subset, which ``steps`` concentration

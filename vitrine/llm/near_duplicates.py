@@ -179,9 +179,12 @@ def rare_shingle_pairs(texts: DataFrame, percent: int) -> DataFrame:
 
     Every text's shingles are put in one order, rare ones first. Two sets that share enough have a
     common one so early that what follows can still reach ``percent``: among the first few of the
-    smaller set, and the first somewhat more of the larger.
+    smaller set, and the first somewhat more of the larger. Each set also has 256 bits, of which
+    every shingle turns one over: sets that differ in more bits than they may in shingles are no
+    candidates, which spares the members of a loose family the comparison of their texts.
     """
     weights = _shingle_weights(texts)
+    bits = [f"bits{n}" for n in range(4)]
 
     def run(batches):
         for batch in batches:
@@ -191,20 +194,27 @@ def rare_shingle_pairs(texts: DataFrame, percent: int) -> DataFrame:
                 order = np.lexsort([values, weights[values & (COUNTERS - 1)], owners])
                 sizes = np.bincount(owners, minlength=last - first)
                 places = np.arange(len(keys)) - (np.cumsum(sizes) - sizes)[owners]
+                flips = np.zeros((len(bits), len(keys) + 1), np.int64)
+                flips[(values >> 16) & 3, np.arange(1, len(keys) + 1)] = np.int64(1) << ((values >> 18) & 63)
+                flips = np.bitwise_xor.accumulate(flips, 1)
+                turned = flips[:, np.cumsum(sizes)] ^ flips[:, np.cumsum(sizes) - sizes]
                 sizes = sizes[owners]
                 early = places <= sizes + -percent * sizes // 100
                 rows = pa.array(first + owners[early])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(rows), batch.column("component").take(rows), pa.array(values[order][early]),
-                     pa.array(places[early]), pa.array(sizes[early])], names=["id", "component", "shingle", "place", "size"])
+                     pa.array(places[early]), pa.array(sizes[early]), *[pa.array(b[owners[early]]) for b in turned]],
+                    names=["id", "component", "shingle", "place", "size", *bits])
 
     rows = materialize(texts.select("id", "component", "text").mapInArrow(
-        run, "id long, component long, shingle long, place long, size long"), "rare_shingles")
-    large = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "place", "size")])
+        run, "id long, component long, shingle long, place long, size long, " + ", ".join(f"{b} long" for b in bits)), "rare_shingles")
+    large = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "place", "size", *bits)])
+    apart = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"other_{b}"))) for b in bits), F.lit(0))
+    may_differ = F.expr(f"size + other_size - 2 * ceil({percent} * (size + other_size) / {100 + percent})")
     reach = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
     both = rows.where(f"place <= size - ceil({2 * percent} * size / {100 + percent})").join(large, "shingle").where(
         (F.col("component") != F.col("other_component")) & (F.col("size") <= F.col("other_size"))
-        & ((100 + percent) * reach >= percent * (F.col("size") + F.col("other_size"))))
+        & ((100 + percent) * reach >= percent * (F.col("size") + F.col("other_size"))) & (apart <= may_differ))
     return both.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 

@@ -1,8 +1,8 @@
 """Token ids in Arrow files of equal-length sequences, for training that reads them at random.
 
 Documents are sorted by id, encoded and laid end to end. Each task writes the stretch of its
-documents to a file of its own: record batches of fixed-size lists, ``ids`` and ``mask`` (1 for a
-token, 0 for padding after the last one). Any sequence of a mapped file is a view of it, without
+documents to a file of its own: record batches of fixed-size lists, ``ids`` and ``mask`` (one bit
+each: true for a token, false for padding after the last one). Any sequence of a mapped file is a view of it, without
 a copy. A second file beside it says where each document lies.
 
 A table of the finished files is written last. A task that is run again writes under a new name,
@@ -40,7 +40,7 @@ class SequenceWriter:
 
     def __init__(self, sink: pa.NativeFile, ids: pa.DataType, length: int = LENGTH) -> None:
         self.length, self.dtype, self.waiting, self.size = length, ids.to_pandas_dtype(), [], 0
-        self.schema = pa.schema([("ids", pa.list_(ids, length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("ids", pa.list_(ids, length)), ("mask", pa.list_(pa.bool_(), length))])
         self.file = pa.ipc.new_file(sink, self.schema)
 
     def write(self, ids: np.ndarray) -> None:
@@ -51,7 +51,7 @@ class SequenceWriter:
             stream = np.concatenate(self.waiting)
             whole = len(stream) // step * step
             for start in range(0, whole, step):
-                self._write_batch(stream[start:start + step], np.ones(step, np.uint8))
+                self._write_batch(stream[start:start + step], np.ones(step, bool))
             self.waiting, self.size = [stream[whole:].copy()], len(stream) - whole
 
     def _write_batch(self, ids: np.ndarray, mask: np.ndarray) -> None:
@@ -63,7 +63,7 @@ class SequenceWriter:
         if self.size:
             padding = -self.size % self.length
             self._write_batch(np.concatenate([*self.waiting, np.zeros(padding, self.dtype)]),
-                              np.repeat(np.array([1, 0], np.uint8), [self.size, padding]))
+                              np.repeat([True, False], [self.size, padding]))
         self.file.close()
 
 
@@ -81,12 +81,12 @@ class SequenceReader:
     def __len__(self) -> int:
         return self.size
 
-    def __getitem__(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Ids and mask of a sequence."""
         if not 0 <= number < self.size:
             raise IndexError(number)
         batch, row = self.file.get_batch(number // ROWS), slice(number % ROWS * self.length, (number % ROWS + 1) * self.length)
-        return tuple(batch.column(c).values.to_numpy(zero_copy_only=True)[row] for c in ("ids", "mask"))
+        return batch.column("ids").values.to_numpy(zero_copy_only=True)[row], batch.column("mask").values[row]
 
     def tokens(self, start: int, end: int) -> np.ndarray:
         """Ids from ``start`` up to ``end``, counted from the first of the file."""

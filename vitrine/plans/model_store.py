@@ -26,7 +26,11 @@ class Fit:
 
     trained_months: int
     trained_through: str
-    predicted_at_fit: float
+    predicted_at_fit: float | None  # none for a model of several series
+
+
+_SAVED = ("trained_months long, trained_through string, predicted_at_fit double, "
+          "trees int, depth int, rate double, seed long")
 
 
 def data_key(features: DataFrame, **parameters) -> str:
@@ -42,7 +46,7 @@ def save_forecaster(spark: SparkSession, store: str, key: str, forecaster: Forec
     folder = f"{table_path(store, key)}/{name}"
     forecaster.model.save(f"{folder}/model")
     parameters = {k: v for k, v in vars(forecaster).items() if k != "model"}
-    spark.createDataFrame([asdict(fit) | parameters]).coalesce(1).write.parquet(f"{folder}/fit")
+    spark.createDataFrame([asdict(fit) | parameters], _SAVED).coalesce(1).write.parquet(f"{folder}/fit")
     publish_snapshots(spark, store, {key: name})
 
 

@@ -95,3 +95,13 @@ def test_delivery_fact_with_seller_credits_last_line(spark, small_dir):
     keys = {r.seller_id: r.seller_key for r in w.dim_seller.collect()}
     for order_id, key in by_order.items():
         assert key == keys.get(last.get(order_id)), order_id
+
+
+def test_facts_meet_by_order_without_a_shuffle(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.high_value_well_reviewed(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin [order_id" in plan and "hashpartitioning(order_id" not in plan

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from vitrine.plans.warehouse import Warehouse, build_warehouse
 from vitrine.sources.raw import RAW_COLUMNS, RawFiles
-from vitrine.sources.storage import folder_state, materialize
+from vitrine.sources.storage import folder_state, materialize, materialize_bucketed
 
 _LOADED: dict[tuple, Warehouse] = {}
 _LOCK = threading.Lock()
@@ -30,5 +30,5 @@ def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), state)
     with _LOCK:
         if key not in _LOADED:
-            _LOADED[key] = build_warehouse(RawFiles(spark, source_dir), materialize_tables=materialize)
+            _LOADED[key] = build_warehouse(RawFiles(spark, source_dir), materialize, materialize_bucketed)
         return _LOADED[key]

@@ -347,12 +347,18 @@ class Warehouse:
         return {name: getattr(self, name) for name in SCHEMAS}
 
 
-def build_warehouse(raw: RawFiles, materialize_tables=None) -> Warehouse:
+#: Orders whose lines share a bucket of the stored facts, about 100 MB of them, and the most buckets that Spark takes.
+BUCKET_ORDERS, MOST_BUCKETS = 2_000_000, 100_000
+
+
+def build_warehouse(raw: RawFiles, materialize_tables=None, materialize_facts=None) -> Warehouse:
     """Load calendar, dimensions, then facts from raw tables.
 
     ``materialize_tables`` (a function of DataFrame and name returning a
     DataFrame) stores each dimension and the order context before the facts
-    read them, so the facts' joins do not compute them again.
+    read them, so the facts' joins do not compute them again. ``materialize_facts``
+    also takes a key and a number of buckets: both facts are stored in buckets of
+    orders, which joins them by order without a shuffle.
     """
     store = materialize_tables or (lambda df, name: df)
     spark = raw.spark
@@ -375,9 +381,15 @@ def build_warehouse(raw: RawFiles, materialize_tables=None) -> Warehouse:
     items = build_fact_order_items(sources["order_lines"], context, dim_seller, dim_product, dim_date,
                                    seller_rows=seller_rows, product_rows=product_rows)
     delivery = build_fact_delivery(context, sources["reviews"], dim_date)
+    store_fact = store
+    if materialize_facts:
+        buckets = min(max(context.count() // BUCKET_ORDERS, spark.sparkContext.defaultParallelism), MOST_BUCKETS)
+
+        def store_fact(df, name):
+            return materialize_facts(df, name, "order_id", buckets)
     fact_items, fact_delivery = run_concurrently([
-        lambda: store(items.table, "fact_order_items"),
-        lambda: store(delivery.table, "fact_delivery"),
+        lambda: store_fact(items.table, "fact_order_items"),
+        lambda: store_fact(delivery.table, "fact_delivery"),
     ])
     return Warehouse(
         dim_date=dim_date, dim_customer=dim_customer, dim_seller=dim_seller, dim_product=dim_product,

@@ -10,6 +10,7 @@ that is run again is never appended twice.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,6 +38,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize_bucketed(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """As ``materialize``, with the rows dealt into ``buckets`` by ``key`` and sorted by it.
+
+    Tables with as many buckets on the same key are joined on it, or grouped by it, without a
+    shuffle. Spark knows the buckets from its catalog, where the table has its folder's name.
+    """
+    path = scratch_path(df.sparkSession, name)
+    table = re.sub(r"\W", "_", path.rsplit("/", 1)[-1])
+    (df.repartition(buckets, key).write.format("parquet").option("path", path)
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath

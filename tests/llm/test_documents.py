@@ -169,6 +169,21 @@ def test_repeated_passages_stay_once(docs):
     assert got[0]["text"] is None
 
 
+def test_passages_of_scripts_without_blanks_stay_once(spark):
+    # Made-up strings of characters, not real sentences.
+    draw = np.random.default_rng(8)
+    for first in (0x4E00, 0x0E01, 0x20000):
+        own = ["".join(map(chr, first + draw.integers(0, 40, 300))) for _ in range(3)]
+        passage = "".join(map(chr, first + draw.integers(0, 40, 200)))
+        texts = [own[0] + passage, own[1][:100] + passage + "。 end " + own[1][100:], own[2]]
+        got = chunk_dedup.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        got = {r["doc_id"]: r for r in got.collect()}
+        assert got[0]["text"] == texts[0] and got[2]["text"] == texts[2]
+        left = len(got[1]["text"]) - len(texts[1]) + len(passage)
+        assert 0 <= left <= 50 and got[1]["text"].startswith(own[1][:100]) and got[1]["text"].endswith(own[1][100:])
+        assert abs(got[1]["removed_words"] - (len(passage) - left) / 2) < 1
+
+
 def test_ids_and_texts_round_trip(docs, byte_level):
     tokenizer = Tokenizer.from_file(byte_level)
     for row in bpe.decode_ids(bpe.encode_texts(docs, byte_level), byte_level).collect():

@@ -20,6 +20,8 @@ from vitrine.llm.text_arrays import (blocks, bound_batches, find_words, hash_spa
 from vitrine.sources.storage import materialize
 
 PASSAGE_WORDS = 16  # repeated words in a row, from which on they are removed
+#: UTF-8 beginnings of scripts without blanks: Thai and Lao, Burmese, Khmer, Chinese and Japanese, rare Chinese.
+NO_BLANKS = [(0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xF0A0, 0xF0BF)]
 WINDOW = 16  # bytes that the rolling hash looks at
 SHARE = (1 << 16) // 3  # hashes below it may end a chunk
 BROADCAST_ROWS = 1_000_000
@@ -40,14 +42,30 @@ def gear_hashes(raw: np.ndarray) -> np.ndarray:
     return hashes & np.uint32(0xFFFF)
 
 
-def cut_chunks(raw: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
-    """``text``, ``number`` in it, ``digest``, ``start``, ``end`` and ``words`` of a block's chunks.
+def find_units(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, end, text number and size of the units between which chunks may end.
 
-    A chunk ends at a word where the hash is low and was not at the two words before, which
-    gives three words at least and seven on average. Chunks cover all words of a text. The
-    digest is of the words alone, whatever white space parts them.
+    A unit is a word, of size 2, or a character of a script that writes words without blanks,
+    of size 1, as its words have about two characters.
     """
     starts, ends, texts = find_words(raw, bounds)
+    leads = np.flatnonzero(raw >= 0xE0)
+    opening = raw[leads].astype(np.int64) << 8 | raw[leads + 1]
+    leads = leads[np.any([(opening >= first) & (opening <= last) for first, last in NO_BLANKS], 0)]
+    if not len(leads):
+        return starts, ends, texts, np.full(len(starts), 2)
+    starts, ends, _ = find_words(raw, np.concatenate([bounds, leads, leads + np.where(raw[leads] < 0xF0, 3, 4)]))
+    return starts, ends, np.searchsorted(bounds, starts, "right") - 1, np.where(np.isin(starts, leads), 1, 2)
+
+
+def cut_chunks(raw: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
+    """``text``, ``number`` in it, ``digest``, ``start``, ``end`` and ``size`` of a block's chunks.
+
+    A chunk ends at a unit where the hash is low and was not at the two units before, which
+    gives three units at least and seven on average. Chunks cover all words of a text. The
+    digest is of the units alone, whatever white space parts them; the size is in half words.
+    """
+    starts, ends, texts, sizes = find_units(raw, bounds)
     low = (gear_hashes(raw)[ends - 1] < SHARE) & (ends - bounds[texts] >= WINDOW)
     last = low.copy()
     last[1:] &= ~low[:-1] | (texts[1:] != texts[:-1])
@@ -58,14 +76,15 @@ def cut_chunks(raw: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     stops = np.flatnonzero(last) + 1
     begins = np.append(0, stops)[:len(stops)]
     owners = texts[begins]
+    total = np.append(0, np.cumsum(sizes))
     digests = hash_spans(hash_spans(raw, starts, ends), begins, stops)
     return {"text": owners, "number": np.arange(len(stops)) - np.searchsorted(owners, owners),
             "digest": digests.view(np.int64), "start": starts[begins], "end": ends[stops - 1],
-            "words": stops - begins}
+            "size": total[stops] - total[begins]}
 
 
 def _list_chunks(docs: DataFrame, *columns: str) -> DataFrame:
-    """A row with the digest of each chunk of ``docs``, its number, and ``columns`` of ``docs``."""
+    """A row for each chunk of ``docs``: digest, number, whether it is a passage by itself, and ``columns`` of ``docs``."""
     def chunk(batches):
         for batch in batches:
             for first, last, raw, bounds in blocks(batch.column("text")):
@@ -73,26 +92,28 @@ def _list_chunks(docs: DataFrame, *columns: str) -> DataFrame:
                 rows = pa.array(chunks["text"])
                 part = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(chunks["digest"]), pa.array(chunks["number"])]
-                    + [part.column(c).take(rows) for c in columns], names=["digest", "number", *columns])
+                    [pa.array(chunks["digest"]), pa.array(chunks["number"]), pa.array(chunks["size"] >= 2 * PASSAGE_WORDS)]
+                    + [part.column(c).take(rows) for c in columns], names=["digest", "number", "long", *columns])
 
     kinds = "".join(f", {c} long" for c in columns)
-    return bound_batches(docs).select("text", *columns).mapInArrow(chunk, f"digest long, number long{kinds}")
+    return bound_batches(docs).select("text", *columns).mapInArrow(chunk, f"digest long, number long, long boolean{kinds}")
 
 
 def _long_runs(repeats: DataFrame) -> DataFrame:
-    """Of each text's repeated chunks, those next to another one; texts without any are left out."""
+    """Of each text's repeated chunks, those next to another one or long; texts without any are left out."""
     near = F.expr("""filter(numbers, (n, i) ->
-        (i > 0 and numbers[i - 1] = n - 1) or (i < size(numbers) - 1 and numbers[i + 1] = n + 1))""")
-    return (repeats.groupBy("id", "version").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
-            .withColumn("numbers", near).where("size(numbers) > 0"))
+        (i > 0 and numbers[i - 1] = n - 1) or (i < size(numbers) - 1 and numbers[i + 1] = n + 1)
+        or array_contains(alone, n))""")
+    return (repeats.groupBy("id", "version")
+            .agg(F.sort_array(F.collect_set("number")).alias("numbers"), F.collect_set(F.expr("if(long, number, null)")).alias("alone"))
+            .select("id", "version", near.alias("numbers")).where("size(numbers) > 0"))
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``removed_words``, how many.
 
     A passage stays in the document with the smallest id, and repeats inside one document stay.
-    The text around a passage is kept to the byte. A null text stays null; a document without
+    Where a script has no blanks, two characters count as a word. The text around a passage is kept to the byte. A null text stays null; a document without
     an id is neither changed nor compared; rows with the same id count as one document, whose
     passages are not compared with each other. A column ``removed_words`` of ``docs`` is replaced.
     """
@@ -136,10 +157,10 @@ def _cut_runs(raw: np.ndarray, bounds: np.ndarray, numbers: pa.Array) -> tuple[l
         runs = np.split(marked, np.flatnonzero(np.diff(marked) > 1) + 1)
         kept, count, at = [], 0, bounds[row]
         for run in runs:
-            words = int(chunks["words"][run].sum())
-            if words >= PASSAGE_WORDS:
+            size = int(chunks["size"][run].sum())
+            if size >= 2 * PASSAGE_WORDS:
                 kept.append(raw[at:chunks["start"][run[0]]])
-                at, count = chunks["end"][run[-1]], count + words
+                at, count = chunks["end"][run[-1]], count + (size + 1) // 2
         kept.append(raw[at:bounds[row + 1]])
         texts.append(np.concatenate(kept).tobytes().decode("utf-8"))
         removed.append(count)

@@ -27,6 +27,22 @@ def test_neighbours_are_mostly_the_true_ones(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_search_of_clusters_takes_a_falling_share_of_a_growing_table():
+    draw = np.random.default_rng(1)
+    vectors = draw.normal(size=(100, 32))[draw.integers(0, 100, 8000)] + 0.3 * draw.normal(size=(8000, 32))
+    small, large = [neighbours.Forest.fit(vectors, 10, 0.95, rows) for rows in (8000, 80_000_000)]
+    assert small.scored(8000) < 0.2 * 8000 and large.scored(80_000_000) < 0.1 * 80_000_000
+    assert large.scored(80_000_000) / 80_000_000 < small.scored(8000) / 8000
+    tried, leaves = draw.permutation(8000)[:200], large.leaves(vectors)
+    taken = np.argsort(large.distances(vectors[tried]), 1, kind="stable")[:, :large.reach]
+    found = 0
+    for query, own in zip(tried, taken):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        found += np.isin(leaves[np.argsort(-scores)[:10]], own).any(1).sum()
+    assert found >= 0.9 * 10 * len(tried)
+
+
 def test_rules_come_first_and_the_model_judges_the_rest(spark):
     urls = {
         "http://a.com/x": ("a.com", "/x", "com/", "allow"),

@@ -5,8 +5,10 @@ leaves from a queue that all trees share, nearest first: a leaf is as far as the
 by which the query lies on the other side of a split on the way to it. The vectors of those
 leaves are then ranked by their exact inner products.
 
-The forest is fitted to a bounded sample, on which the number of leaves to search is also
-set, by comparison with a full search. All vectors are indexed.
+The forest is fitted to a bounded sample. By comparison with a full search there, each depth
+gets the number of leaves that a search has to take, and the depth with the least work for the
+size of the whole table is used: trees grow with the table where its vectors lie in clusters.
+All vectors are indexed.
 """
 
 from __future__ import annotations
@@ -21,7 +23,10 @@ from pyspark.sql import functions as F
 
 from vitrine.sources.storage import materialize
 
-TREES, DEPTH = 8, 6
+TREES = 8
+DEPTHS = (6, 11)  # least and most splits on the way to a leaf
+LEAF_SAMPLE = 16  # vectors of the sample that a leaf needs for its splits to be sound
+VISIT = 100  # vectors that can be scored in the time it takes to send a query to one more leaf
 SAMPLE = 20_000  # vectors that the forest is fitted to, at most about
 TRIALS = 300  # of them searched for to set the number of leaves
 BLOCK = 8192  # vectors or queries of one leaf that meet in one group
@@ -33,13 +38,27 @@ class Forest:
 
     planes: np.ndarray  # tree, node, dimension
     medians: np.ndarray  # tree, node
-    reach: int = TREES << DEPTH
+    reach: int = 0
+
+    @property
+    def depth(self) -> int:
+        return self.planes.shape[1].bit_length()
+
+    @property
+    def size(self) -> int:
+        """Leaves of all trees."""
+        return TREES << self.depth
+
+    def scored(self, rows: int) -> int:
+        """About how many vectors a query is compared with in a table of ``rows``."""
+        return self.reach * rows // (1 << self.depth)
 
     @classmethod
-    def fit(cls, vectors: np.ndarray, k: int, recall: float, seed: int = 1) -> Forest:
-        """Fit to distinct ``vectors`` and search as many leaves as ``recall`` of ``k`` takes."""
+    def fit(cls, vectors: np.ndarray, k: int, recall: float, rows: int = 0, seed: int = 1) -> Forest:
+        """Fit to distinct ``vectors``, a sample of ``rows``, to find ``recall`` of the ``k`` nearest."""
         draw = np.random.default_rng(seed)
-        planes = np.zeros((TREES, (1 << DEPTH) - 1, vectors.shape[1]))
+        deepest = min(max((len(vectors) // LEAF_SAMPLE).bit_length() - 1, DEPTHS[0]), DEPTHS[1])
+        planes = np.zeros((TREES, (1 << deepest) - 1, vectors.shape[1]))
         medians = np.zeros(planes.shape[:2])
         for tree in range(TREES):
             parts = [np.arange(len(vectors))]
@@ -54,16 +73,21 @@ class Forest:
                     parts += [part[~right], part[right]]
                 else:
                     parts += [part, part[:0]]
-        forest = cls(planes, medians)
-        if len(vectors) > k:
-            forest.reach = forest._reach(vectors, k, recall, draw)
-        return forest
-
-    def _reach(self, vectors: np.ndarray, k: int, recall: float, draw: np.random.Generator) -> int:
+        # The upper levels of deep trees are the shallower trees.
+        forests = [cls(planes[:, :(1 << depth) - 1], medians[:, :(1 << depth) - 1]) for depth in range(DEPTHS[0], deepest + 1)]
+        if len(vectors) <= k:
+            forests[0].reach = forests[0].size
+            return forests[0]
         tried = draw.permutation(len(vectors))[:TRIALS]
         scores = vectors[tried] @ vectors.T
         scores[np.arange(len(tried)), tried] = -np.inf
         best = np.argpartition(-scores, k - 1, 1)[:, :k]
+        for forest in forests:
+            forest.reach = forest._reach(vectors, tried, best, recall)
+        return min(forests, key=lambda forest: forest.scored(max(rows, len(vectors))) + VISIT * forest.reach)
+
+    def _reach(self, vectors: np.ndarray, tried: np.ndarray, best: np.ndarray, recall: float) -> int:
+        """Leaves to take so that ``recall`` of the ``best`` neighbours of those ``tried`` are found."""
         turns = np.argsort(np.argsort(self.distances(vectors[tried]), 1), 1)
         leaves = self.leaves(vectors)
         found = np.min([turns[np.arange(len(tried))[:, None], leaves[best, tree]]
@@ -76,9 +100,9 @@ class Forest:
         for tree in range(TREES):
             right = vectors @ self.planes[tree].T > self.medians[tree]
             node = np.zeros(len(vectors), np.int64)
-            for _ in range(DEPTH):
+            for _ in range(self.depth):
                 node = 2 * node + 1 + right[np.arange(len(vectors)), node]
-            out[:, tree] = node - ((1 << DEPTH) - 1) + (tree << DEPTH)
+            out[:, tree] = node - ((1 << self.depth) - 1) + (tree << self.depth)
         return out
 
     def distances(self, queries: np.ndarray) -> np.ndarray:
@@ -87,7 +111,7 @@ class Forest:
         for tree in range(TREES):
             margins = queries @ self.planes[tree].T - self.medians[tree]
             far = np.zeros((len(queries), 1))
-            for level in range(DEPTH):
+            for level in range(self.depth):
                 own = margins[:, (1 << level) - 1:(2 << level) - 1]
                 far = np.stack([np.maximum(far, own), np.maximum(far, -own)], 2).reshape(len(queries), -1)
             out.append(far)
@@ -136,9 +160,9 @@ def _search(nodes: DataFrame, asked: DataFrame, forest: Forest, k: int) -> DataF
     Leaves with more than ``BLOCK`` vectors or queries are dealt out in blocks, each block of
     vectors meeting each block of queries.
     """
-    leaves = TREES << DEPTH
-    blocks = 1 + nodes.count() * TREES // leaves // BLOCK
-    query_blocks = 1 + asked.count() * forest.reach // leaves // BLOCK
+    blocks = 1 + nodes.count() * TREES // forest.size // BLOCK
+    query_blocks = 1 + asked.count() * forest.reach // forest.size // BLOCK
+    step = max((1 << 16) // forest.reach, 1)  # queries sent to their leaves at a time
 
     def index(batches):
         for batch in batches:
@@ -150,8 +174,8 @@ def _search(nodes: DataFrame, asked: DataFrame, forest: Forest, k: int) -> DataF
 
     def visit(batches):
         for batch in batches:
-            for first in range(0, len(batch), 1024):
-                part = batch.slice(first, 1024)
+            for first in range(0, len(batch), step):
+                part = batch.slice(first, step)
                 queue = np.argsort(forest.distances(_matrix(part.column("vector"))), 1, kind="stable")
                 rows = pa.array(np.repeat(np.arange(len(part)), forest.reach))
                 yield pa.RecordBatch.from_arrays(
@@ -200,10 +224,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     nodes = materialize(_distinct_vectors(_packed(vectors, size), k + 1), "vectors")
     asked = materialize(_packed(queries, size).distinct().join(nodes, "vector")
                         .select(F.col("id").alias("query_id"), "node", "vector"), "queries")
-    sample = nodes.sample(min(1.0, SAMPLE / max(nodes.count(), 1)), 3).select("vector").toPandas()
+    rows = nodes.count()
+    sample = nodes.sample(min(1.0, SAMPLE / max(rows, 1)), 3).select("vector").toPandas()
     if sample.empty:
         return nodes.selectExpr("node query_id", "1 rank", "node vec_id", "0D score").where("false")
-    forest = Forest.fit(_matrix(sample["vector"]), k, recall)
+    forest = Forest.fit(_matrix(sample["vector"]), k, recall, rows)
 
     found = _search(nodes, asked.select("node", "vector").distinct(), forest, k)
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")

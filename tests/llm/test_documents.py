@@ -192,32 +192,81 @@ def test_ids_and_texts_round_trip(docs, byte_level):
         assert row["decoded"] == (row["text"] or "")
 
 
-def test_counts_follow_edits(byte_level):
-    encoder, draw = token_counts.piece_encoder(byte_level), np.random.default_rng(5)
-    tokenizer = Tokenizer.from_file(byte_level)
-    for _ in range(300):
-        text = "".join(draw.choice(["a", "word", " ", "  ", "\n", "'s", "é", "1", "日"], 25))
-        start, stop = sorted(draw.integers(0, 26, 2).tolist())
-        start, stop = min(start, len(text)), min(stop, len(text))
-        new = str(draw.choice(["", " ", "new", "\n\n"]))
-        data = text.encode()
-        raw = np.frombuffer(data, np.uint8)
-        ends = bpe.chunk_ends(raw, np.array([0, len(raw)]))
-        tree = token_counts.CountTree(encoder.encode(raw, np.append(0, ends)[:len(ends)], ends)[1])
-        token_counts.recount(data, ends, tree, [(len(text[:start].encode()), len(text[:stop].encode()), new.encode())], encoder)
-        assert tree.total == len(tokenizer.encode(text[:start] + new + text[stop:], add_special_tokens=False).ids)
-
-
-def test_masked_counts_are_those_of_the_masked_text(spark, byte_level):
+def test_joins_inside_words_and_scripts_are_repaired(byte_level):
+    encoder, tokenizer, draw = bpe.chunk_encoder(byte_level), Tokenizer.from_file(byte_level), np.random.default_rng(1)
+    letters = ["a", "word", " ", "  ", "\n", "'", "'s", "'r", "e", "ll", "1", ".", "é", "日本", "мир", "🙂", "\u00a0", "\u3000", "\x1c"]
+    for _ in range(3000):
+        chunks = ["".join(draw.choice(letters, draw.integers(1, 7))) for _ in range(draw.integers(1, 7))]
+        ids = tokenizer.encode("".join(chunks), add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode_chunks(chunks), "<u4").tolist() == ids, chunks
+
+
+def test_a_chunk_that_documents_share_is_encoded_once(byte_level, monkeypatch):
+    encoder, read = bpe.ChunkEncoder(byte_level), []
+    monkeypatch.setattr(bpe.ChunkEncoder, "read", lambda self, text, plain=bpe.ChunkEncoder.read: read.append(text) or plain(self, text))
+    shared = " ".join(prose(np.random.default_rng(8), 300))
+    for opening in ("", "other words first, ", "x"):
+        text = (opening + shared).encode()
+        ends = bpe.chunk_ends(np.frombuffer(text, np.uint8), np.array([0, len(text)])).tolist()
+        encoder.encode_chunks([text[s:e].decode() for s, e in zip([0, *ends], ends)])
+    assert sum(map(len, read)) < 2 * len(shared)
+
+
+def test_very_long_texts_keep_their_ids(spark, byte_level):
+    draw, tokenizer = np.random.default_rng(6), Tokenizer.from_file(byte_level)
+    texts = [" ".join(prose(draw, 250_000)), "".join(prose(draw, 3_000)), "é" * 5_000, "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in bpe.encode_texts(rows, byte_level).collect():
+        assert np.frombuffer(row["ids"], "<u4").tolist() == tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
+
+
+def test_counts_follow_one_edit_after_another(byte_level):
+    encoder, tokenizer, draw = bpe.chunk_encoder(byte_level), Tokenizer.from_file(byte_level), np.random.default_rng(5)
+    for _ in range(150):
+        text = "".join(draw.choice(["a", "word", " ", "  ", "\n", "'s", "é", "1", "日", "\u3000"], draw.integers(0, 200)))
+        tree = token_counts.CountTree(token_counts.count_leaves(text.encode(), encoder))
+        for _ in range(4):
+            places = np.sort(draw.integers(0, len(text) + 1, 2 * draw.integers(1, 4))).tolist()
+            edits = [{"start": start, "stop": stop, "new": str(draw.choice(["", " ", "new", "\n\n", "some more words " * 30]))}
+                     for start, stop in zip(places[::2], places[1::2])]
+            data, _ = token_counts.edit_text(text.encode(), tree, token_counts.in_bytes(text, edits), encoder)
+            for edit in reversed(edits):
+                text = text[:edit["start"]] + edit["new"] + text[edit["stop"]:]
+            assert data.decode() == text
+            tree = token_counts.CountTree.load(tree.dump())
+            assert tree.total == len(tokenizer.encode(text, add_special_tokens=False).ids)
+            assert tree.sums[1, 0] == len(data)
+
+
+def test_a_second_edit_encodes_only_its_surroundings(spark, byte_level, scratch):
+    tokenizer, text = Tokenizer.from_file(byte_level), " ".join(prose(np.random.default_rng(2), 5_000))
+    rows = spark.createDataFrame([(1, text, "x"), (2, None, "y"), (3, "short", None)], "doc_id long, text string, tree string")
+    table = token_counts.count_texts(rows, byte_level)
+    for number, place in enumerate((9_000, 9_010, len(text) + 50)):
+        table.write.parquet(f"{scratch}/{number}")
+        edits = spark.createDataFrame([(1, place, place + 3, "é new"), (2, 0, 0, "from nothing"), (3, 1, 99, None), (3, None, 2, "lost"), (4, 0, 1, "nowhere")],
+                                      "doc_id long, start long, stop long, new string")
+        table = token_counts.edit_texts(token_counts.attach_edits(spark.read.parquet(f"{scratch}/{number}"), edits), byte_level)
+        text = text[:place] + "é new" + text[place + 3:]
+        found = {row["doc_id"]: row for row in table.collect()}
+        assert found[1]["text"] == text and found[3]["text"] == "s" and found[2]["text"] == "from nothing" * (number + 1)
+        assert 0 < found[1]["bytes_encoded"] < 600
+        for row in found.values():
+            assert row["n_tokens"] == len(tokenizer.encode(row["text"], add_special_tokens=False).ids)
+
+
+def test_masked_counts_are_those_of_the_masked_text(spark, byte_level, scratch):
     tokenizer, key = Tokenizer.from_file(byte_level), "0123456789abcdef" * 2
     # Made-up addresses and keys.
     texts = [None, "", "no mask", f"key {key}.", f"{key}0 and a.b+c@mail.example.org, x@y", "a@b.c d@e.f", "é@ü.de " + "x" * 90 + "@b.cd"]
-    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for row in token_counts.count_with_masks(rows, byte_level).collect():
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = token_counts.masked_token_counts(spark, scratch, byte_level).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
         text = texts[row["doc_id"]] or ""
         data, edits = text.encode(), 0
         for name, pattern in token_counts.MASKS.items():
-            data, found = re.subn(pattern, b"<%s>" % name.encode(), data)
+            data, found = re.subn(pattern.encode(), b"<%s>" % name.encode(), data)
             edits += found
         counts = [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in (text, data.decode())]
         assert [row["n_tokens"], row["n_tokens_masked"], row["n_edits"]] == [*counts, edits], text

@@ -224,7 +224,7 @@ def test_counts_follow_one_edit_after_another(byte_level):
     encoder, tokenizer, draw = bpe.chunk_encoder(byte_level), Tokenizer.from_file(byte_level), np.random.default_rng(5)
     for _ in range(150):
         text = "".join(draw.choice(["a", "word", " ", "  ", "\n", "'s", "é", "1", "日", "\u3000"], draw.integers(0, 200)))
-        tree = token_counts.CountTree(token_counts.count_leaves(text.encode(), encoder))
+        tree = token_counts.CountTree(token_counts.count_leaves(text.encode(), encoder)[0])
         for _ in range(4):
             places = np.sort(draw.integers(0, len(text) + 1, 2 * draw.integers(1, 4))).tolist()
             edits = [{"start": start, "stop": stop, "new": str(draw.choice(["", " ", "new", "\n\n", "some more words " * 30]))}

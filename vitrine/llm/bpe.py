@@ -77,6 +77,8 @@ class ChunkEncoder:
         self.ids_of = PartIds(self.encoder).__getitem__
         self.specials = re.compile("|".join(map(re.escape, self.encoder.specials)) or r"(?!)")
         self.chunks: dict[str, Chunk] = {}
+        spellings = self.encoder.spellings
+        self.sizes = np.array([len(spellings.get(n, b"")) for n in range(max(spellings) + 1)])  # bytes of each token
 
     def split(self, text: str) -> list[str]:
         """The parts that are merged apart. Letters of later scripts are told by the library itself."""
@@ -146,14 +148,11 @@ class ChunkEncoder:
             rest = text[chunk.safe:]
         return b"".join([*found, *map(self.ids_of, self.split(rest) if rest else [])])
 
-    def encode(self, text: str) -> bytes:
+    def numbers(self, text: str) -> np.ndarray:
         """Ids of a text in one go, with those of special tokens written out in it."""
-        found, at = [], 0
-        for special in self.specials.finditer(text):
-            found += map(self.ids_of, self.split(text[at:special.start()]) if special.start() > at else [])
-            found.append(np.array(self.encoder.tokenizer.token_to_id(special[0]), "<u4").tobytes())
-            at = special.end()
-        return b"".join([*found, *map(self.ids_of, self.split(text[at:]) if at < len(text) else [])])
+        if (text.isascii() or max(text) < "ɐ") and not self.specials.search(text):
+            return self.encoder.ids[np.frombuffer(self.encoder.split_and_merge(text, set()), np.uint32)]
+        return np.array(self.encoder.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @lru_cache(maxsize=4)
@@ -181,7 +180,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", keep: list
         for first, last in zip(places[:-1], places[1:]):
             texts = [data[s:e].decode("utf-8") for s, e in zip(starts[first:last], ends[first:last])]
             whole = "".join(texts) if special else ""
-            ids.append(encoder.encode(whole) if special and encoder.specials.search(whole)
+            ids.append(encoder.numbers(whole).astype("<u4").tobytes() if special and encoder.specials.search(whole)
                        else encoder.encode_chunks(texts))
         return {"n_tokens": [len(i) // 4 for i in ids], "ids": ids}
 

@@ -59,8 +59,8 @@ class PieceEncoder:
             ranks |= {bytes([b]) + self.end: 256 + b for b in range(256)}
         for left, right in model["merges"]:
             ranks.setdefault(spell(left) + spell(right), len(ranks))
-        self.merge = tiktoken.Encoding("pieces", pat_str=".", mergeable_ranks=ranks,
-                                       special_tokens={})._core_bpe.encode_single_piece
+        core = tiktoken.Encoding("pieces", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})._core_bpe
+        self.merge, self.split_and_merge = core.encode_single_piece, core.encode_to_tiktoken_buffer
         self.ids = np.zeros(len(ranks), np.uint32)
         for symbol, number in model["vocab"].items():
             self.ids[ranks[spell(symbol)]] = number

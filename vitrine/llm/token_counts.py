@@ -99,15 +99,18 @@ class CountTree:
             self.sums[low:high + 1] = self.sums[2 * low:2 * high + 1:2] + self.sums[2 * low + 1:2 * high + 2:2]
 
 
-def count_leaves(data: bytes, encoder: ChunkEncoder, ends: Iterable[int] | None = None) -> np.ndarray:
-    """Bytes and tokens of every leaf of ``data``."""
-    if ends is None:
-        ends = leaf_ends(np.frombuffer(data, np.uint8), np.array([0, len(data)])).tolist() if data else []
-    leaves, start = [], 0
-    for end in ends:
-        leaves.append((end - start, len(encoder.encode(data[start:end].decode("utf-8"))) // 4))
-        start = end
-    return np.array(leaves, np.int32).reshape(-1, 2)
+def count_leaves(data: bytes, encoder: ChunkEncoder, bounds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and tokens of every leaf of the texts in ``data``, and the number of leaves before each text."""
+    bounds = np.array([0, len(data)]) if bounds is None else bounds
+    if not data:
+        return np.zeros((0, 2), np.int32), np.zeros(len(bounds), np.int64)
+    ends = leaf_ends(np.frombuffer(data, np.uint8), bounds)
+    ends = ends[ends > 0]
+    places = bounds.tolist()
+    ids = np.concatenate([encoder.numbers(data[s:e].decode("utf-8")) for s, e in zip(places[:-1], places[1:]) if e > s])
+    tokens = np.searchsorted(np.cumsum(encoder.sizes[ids]), ends, "right")
+    leaves = np.stack([np.diff(ends, prepend=0), np.diff(tokens, prepend=0)], 1).astype(np.int32)
+    return leaves, np.searchsorted(ends, bounds, "right")
 
 
 def edit_text(data: bytes, tree: CountTree, edits: Iterable[tuple[int, int, bytes]],
@@ -134,7 +137,7 @@ def edit_text(data: bytes, tree: CountTree, edits: Iterable[tuple[int, int, byte
             parts += [data[at:start], new]
             at = stop
         piece = b"".join([*parts, data[at:end]])
-        tree.replace(first, last, count_leaves(piece, encoder))
+        tree.replace(first, last, count_leaves(piece, encoder)[0])
         pieces += [data[end:rest], piece]
         rest, encoded = begin, encoded + len(piece)
     return b"".join([data[:rest], *reversed(pieces)]), encoded
@@ -147,11 +150,7 @@ def count_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFram
     get the same tree, an empty table stays empty, and columns with the new names are replaced.
     """
     def count(raw, bounds):
-        encoder, data = chunk_encoder(tokenizer), raw.tobytes()
-        ends = leaf_ends(raw, bounds) if len(raw) else np.zeros(0, np.int64)
-        ends = ends[ends > 0]
-        places = np.searchsorted(ends, bounds, "right")
-        leaves = count_leaves(data, encoder, ends.tolist())
+        leaves, places = count_leaves(raw.tobytes(), chunk_encoder(tokenizer), bounds)
         trees = [CountTree(leaves[s:e]) for s, e in zip(places[:-1], places[1:])]
         return {"n_tokens": [t.total for t in trees], "tree": [t.dump() for t in trees]}
 

@@ -125,7 +125,8 @@ def start_orders_and_lines(lines: DataFrame, orders: DataFrame, customers: DataF
         # One pass over the batch's state decides for both outputs.
         known = materialize(known, "met-lines")
         facts = wh_plans.type_order_lines(known.where("customer_unique_id IS NOT NULL"), warehouse.dim_seller,
-                                          warehouse.dim_product, [ORDER_COLUMN, "order_seen"])
+                                          warehouse.dim_product, [ORDER_COLUMN, "order_seen", "customer_key", "date_key"])
+        facts = facts.select(ORDER_COLUMN, "order_seen", *wh_plans._columns("fact_order_items"))
         waits = complete & (F.col("order_seen") == NO_ORDER)
         aside = known.where("customer_unique_id IS NULL").select(
             *raw_columns, "order_seen", F.when(waits, "waiting").otherwise("rejected").alias("outcome"))

@@ -38,6 +38,12 @@ def test_reading_one_fact_does_not_load_the_other(spark, delivery, fact, other):
     assert getattr(w, other).count() == MONTHS and stored.count("order-context") == 1
 
 
+def test_streams_that_need_only_dimensions_load_no_facts(spark, delivery):
+    stored = []
+    w = wh.build_warehouse(RawFiles(spark, delivery), lambda df, name: stored.append(name) or df)
+    assert w.dim_customer.count() == MONTHS and w.dim_seller.count() == 1 and not stored
+
+
 def test_compact_ids_keep_every_difference(spark):
     values = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "sixteen letters.", "", '""', "é" * 16, "a" * 33, None]
     rows = spark.createDataFrame([(v,) for v in values], "id string").select("id", compact_id("id").alias("short"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from vitrine import jobs
 from vitrine.functions.cleaning import compact_id, full_id
 from vitrine.plans import warehouse as wh
 from vitrine.sources.raw import RawFiles, raw_schema
@@ -29,6 +30,12 @@ def delivery(spark, scratch) -> str:
     return scratch
 
 
+def _counted(monkeypatch, module, name: str) -> list:
+    calls, real = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *args, **more: calls.append(name) or real(*args, **more))
+    return calls
+
+
 @pytest.mark.parametrize("fact, other", [("fact_delivery", "fact_order_items"), ("fact_order_items", "fact_delivery")])
 def test_reading_one_fact_does_not_load_the_other(spark, delivery, fact, other):
     stored = []
@@ -44,6 +51,13 @@ def test_streams_that_need_only_dimensions_load_no_facts(spark, delivery):
     assert w.dim_customer.count() == MONTHS and w.dim_seller.count() == 1 and not stored
 
 
+def test_the_delivery_fact_with_seller_uses_the_loaded_orders(spark, delivery, monkeypatch):
+    contexts = _counted(monkeypatch, wh, "order_context")
+    assert jobs.load_fact_delivery(spark, delivery).count() == MONTHS
+    assert {r.seller_key for r in jobs.load_fact_delivery_with_seller(spark, delivery).collect()} == {1}
+    assert len(contexts) == 1
+
+
 def test_compact_ids_keep_every_difference(spark):
     values = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "sixteen letters.", "", '""', "é" * 16, "a" * 33, None]
     rows = spark.createDataFrame([(v,) for v in values], "id string").select("id", compact_id("id").alias("short"))

@@ -6,6 +6,7 @@ import pytest
 
 from vitrine import jobs
 from vitrine.functions.cleaning import compact_id, full_id
+from vitrine.plans import forecast
 from vitrine.plans import warehouse as wh
 from vitrine.sources.raw import RawFiles, raw_schema
 
@@ -58,6 +59,15 @@ def test_the_delivery_fact_with_seller_uses_the_loaded_orders(spark, delivery, m
     assert len(contexts) == 1
 
 
+@pytest.mark.parametrize("job", ["next_month_forecast"])
+def test_a_forecast_reads_the_sales_once(spark, delivery, monkeypatch, job):
+    fit = forecast.fit_forecaster
+    monkeypatch.setattr(forecast, "fit_forecaster", lambda train, trees: fit(train, trees=2))
+    [row] = (result := getattr(jobs, job)(spark, delivery)).collect()
+    assert row.current_month == "2017-10"
+    assert all("forecast-features" in file for file in result.inputFiles())
+
+
 def test_compact_ids_keep_every_difference(spark):
     values = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "sixteen letters.", "", '""', "é" * 16, "a" * 33, None]
     rows = spark.createDataFrame([(v,) for v in values], "id string").select("id", compact_id("id").alias("short"))

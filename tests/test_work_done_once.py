@@ -59,7 +59,7 @@ def test_the_delivery_fact_with_seller_uses_the_loaded_orders(spark, delivery, m
     assert len(contexts) == 1
 
 
-@pytest.mark.parametrize("job", ["next_month_forecast", "next_month_forecast_by_state"])
+@pytest.mark.parametrize("job", ["next_month_forecast", "next_month_forecast_by_state", "forecast_with_saved_model"])
 def test_a_forecast_reads_the_sales_once(spark, delivery, monkeypatch, job):
     fit = forecast.fit_forecaster
     monkeypatch.setattr(forecast, "fit_forecaster", lambda train, trees: fit(train, trees=2))

@@ -6,7 +6,7 @@ import pytest
 
 from vitrine import jobs
 from vitrine.functions.cleaning import compact_id, full_id
-from vitrine.plans import forecast
+from vitrine.plans import forecast, reports
 from vitrine.plans import warehouse as wh
 from vitrine.sources.raw import RawFiles, raw_schema
 
@@ -68,6 +68,14 @@ def test_a_forecast_reads_the_sales_once(spark, delivery, monkeypatch, job):
     assert all("forecast-features" in file for file in result.inputFiles())
 
 
+def test_the_report_run_extracts_the_sales_once(spark, delivery, monkeypatch):
+    extracts = _counted(monkeypatch, reports, "sales_extract")
+    monkeypatch.setattr(forecast, "MIN_MONTHS", MONTHS + 1)  # leaves out the slow fit
+    counts = dict(jobs.analytics_report_run(spark, delivery).collect())
+    assert counts["sales_extract"] == counts["monthly_sales_series"] == MONTHS
+    assert len(extracts) == 1
+
+
 def test_compact_ids_keep_every_difference(spark):
     values = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "sixteen letters.", "", '""', "é" * 16, "a" * 33, None]
     rows = spark.createDataFrame([(v,) for v in values], "id string").select("id", compact_id("id").alias("short"))

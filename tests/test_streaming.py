@@ -14,7 +14,7 @@ from compare import same_rows
 from vitrine.plans import warehouse as wh
 from vitrine.plans.loaded import loaded_warehouse
 from vitrine.sources.raw import RawFiles
-from vitrine.sources.storage import read_table
+from vitrine.sources.storage import materialize, read_table
 from vitrine.streaming import loads
 
 
@@ -120,3 +120,33 @@ def test_lines_wait_for_orders_that_arrive_later(spark, odd_dir, scratch):
     ok, msg = same_rows(late.where("outcome = 'loaded'").select("fact.*").collect(), w.fact_order_items.collect())
     assert ok, msg
     assert run().where("outcome = 'loaded'").count() == w.fact_order_items.count()
+
+
+@pytest.fixture()
+def unmerged_joins(spark):
+    """Joins keep every partition that they shuffle rows to, as those of large tables do."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_lines_without_an_order_are_spread_over_tasks(spark, small_dir, scratch, monkeypatch, unmerged_joins):
+    raw = RawFiles(spark, small_dir)
+    stored = {}
+
+    def store(df, name, *codec):
+        stored[name] = materialize(df.withColumn("task", F.spark_partition_id()), name, *codec)
+        return stored[name]
+
+    monkeypatch.setattr(loads, "materialize", store)
+    raw["order_lines"].write.parquet(f"{scratch}/order_lines/all")
+    raw["shop_orders"].limit(1).write.parquet(f"{scratch}/shop_orders/one")
+    streams = [loads.raw_stream(spark, f"{scratch}/{name}/*", name) for name in ("order_lines", "shop_orders")]
+    loads.start_orders_and_lines(*streams, raw["shoppers"], loaded_warehouse(spark, small_dir),
+                                 f"{scratch}/sink", f"{scratch}/ckpt").awaitTermination()
+    tasks = [r["count"] for r in stored["met-lines"].groupBy("task").count().collect()]
+    assert sum(tasks) >= raw["order_lines"].count() and max(tasks) < sum(tasks) / 2

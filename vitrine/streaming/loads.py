@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.functions.cleaning import clean_date, normalize_id, parse_int
+from vitrine.functions.cleaning import clean_date, compact_id, full_id, normalize_id, parse_int
 from vitrine.plans import warehouse as wh_plans
 from vitrine.sources import storage
 from vitrine.sources.raw import ORDER_COLUMN, raw_schema
-from vitrine.sources.storage import materialize
+from vitrine.sources.storage import ID_CODEC, materialize
 
 BATCH = "batch_id"
 # What announces a delivery: the folder that holds its files, however many.
@@ -89,6 +89,7 @@ def read_fact_order_items(spark: SparkSession, sink: str) -> DataFrame:
 
 #: Order position of a line that has met no order yet.
 NO_ORDER = -1 << 62
+LINE_IDS = ["order_id", "product_id", "seller_id"]
 
 
 def start_orders_and_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame, warehouse: wh_plans.Warehouse,
@@ -100,38 +101,44 @@ def start_orders_and_lines(lines: DataFrame, orders: DataFrame, customers: DataF
     its lines again and replaces what was loaded. ``customers`` and the dimensions are read as
     they stand at the start. Each batch writes fact rows to ``<sink>/fact_order_items`` and
     waiting and rejected lines to ``<sink>/set_aside``; ``read_line_outcomes`` tells which row
-    of a line holds. The number of state partitions is fixed at the first start.
+    of a line holds. The number of state partitions is fixed at the first start. Identifiers are
+    compact in the state and in every shuffle.
     """
-    spark = lines.sparkSession
-    ids = {f"_{c}": normalize_id(c) for c in ("order_id", "product_id", "seller_id")}
-    complete = F.col("_order_id").isNotNull() & F.col("_product_id").isNotNull() & F.col("_seller_id").isNotNull()
-    lines = lines.withColumns(ids)
-    orders = orders.select(F.col(ORDER_COLUMN).alias("order_seen"), normalize_id("order_id").alias("_order_id"),
-                           normalize_id("customer_id").alias("customer_id"),
-                           clean_date("order_purchase_timestamp").alias("purchase_date")).where("_order_id IS NOT NULL")
-    arrived = lines.withColumns({"order_seen": F.lit(NO_ORDER), "customer_id": F.lit(None).cast("string"),
-                                 "purchase_date": F.lit(None).cast("date")})
-    met = lines.where(complete).join(orders, "_order_id").select(arrived.columns)
-
-    # The person and key of every account, resolved once rather than in every micro-batch.
-    accounts = wh_plans.lookup_dimension(wh_plans.latest_accounts(customers), warehouse.dim_customer, "customer_unique_id",
-                                         ["customer_key"], "customer_key")
-    accounts = materialize(accounts.where("customer_unique_id IS NOT NULL"), "accounts")
     raw_columns = [f.name for f in raw_schema("order_lines")]
+    complete = F.concat(*[normalize_id(c) for c in LINE_IDS]).isNotNull()
+    lines = lines.select(*[compact_id(c).alias(c) if c in LINE_IDS else c for c in raw_columns],
+                         F.when(complete, wh_plans.short_id("order_id")).alias("_order_id"))
+    orders = orders.select(F.col(ORDER_COLUMN).alias("order_seen"), wh_plans.short_id("order_id").alias("_order_id"),
+                           wh_plans.short_id("customer_id").alias("customer_id"),
+                           clean_date("order_purchase_timestamp").alias("purchase_date")).where("_order_id IS NOT NULL")
+    # Lines without an order get an account of their own that no customer has: with a null, one task would join them all.
+    nobody = F.concat(F.lit("no account of line "), F.col(ORDER_COLUMN).cast("string")).cast("binary")
+    arrived = lines.select(*raw_columns, F.lit(NO_ORDER).alias("order_seen"), nobody.alias("customer_id"),
+                           F.lit(None).cast("date").alias("purchase_date"), F.col("_order_id").isNotNull().alias("complete"))
+    met = (lines.where("_order_id IS NOT NULL").join(orders, "_order_id").withColumn("complete", F.lit(True))
+           .select(arrived.columns))
+
+    # The key of every account with a person, resolved once rather than in every micro-batch.
+    people = warehouse.dim_customer.select(compact_id("customer_unique_id").alias("customer_unique_id"), "customer_key")
+    accounts = wh_plans.latest_accounts(customers, as_id=wh_plans.short_id).where("customer_unique_id IS NOT NULL")
+    accounts = wh_plans.lookup_dimension(accounts, people, "customer_unique_id", ["customer_key"], "customer_key")
+    accounts = materialize(accounts.select("customer_id", "customer_key", F.lit(True).alias("has_person")), "accounts", ID_CODEC)
+    seller_rows, product_rows = warehouse.dim_seller.count(), warehouse.dim_product.count()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         known = wh_plans.resolve_date_keys(batch.join(accounts, "customer_id", "left"), warehouse.dim_date,
-                                           {"purchase_date": "date_key"})
+                                           {"purchase_date": "date_key"}).drop("customer_id", "purchase_date")
         # One pass over the batch's state decides for both outputs.
-        known = materialize(known, "met-lines")
-        facts = wh_plans.type_order_lines(known.where("customer_unique_id IS NOT NULL"), warehouse.dim_seller,
-                                          warehouse.dim_product, [ORDER_COLUMN, "order_seen", "customer_key", "date_key"])
+        known = materialize(known, "met-lines", ID_CODEC).withColumns({c: full_id(c) for c in LINE_IDS})
+        facts = wh_plans.type_order_lines(known.where("has_person").withColumns({f"_{c}": normalize_id(c) for c in LINE_IDS}),
+                                          warehouse.dim_seller, warehouse.dim_product,
+                                          [ORDER_COLUMN, "order_seen", "customer_key", "date_key"], seller_rows, product_rows)
         facts = facts.select(ORDER_COLUMN, "order_seen", *wh_plans._columns("fact_order_items"))
-        waits = complete & (F.col("order_seen") == NO_ORDER)
-        aside = known.where("customer_unique_id IS NULL").select(
+        waits = F.col("complete") & (F.col("order_seen") == NO_ORDER)
+        aside = known.where("has_person IS NULL").select(
             *raw_columns, "order_seen", F.when(waits, "waiting").otherwise("rejected").alias("outcome"))
-        facts.write.mode("overwrite").parquet(_batch_path(f"{sink}/fact_order_items", batch_id))
-        aside.write.mode("overwrite").parquet(_batch_path(f"{sink}/set_aside", batch_id))
+        for rows, name in ((facts, "fact_order_items"), (aside, "set_aside")):
+            rows.write.mode("overwrite").parquet(_batch_path(f"{sink}/{name}", batch_id), compression=ID_CODEC)
 
     writer = (arrived.unionByName(met).writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -144,13 +151,17 @@ def read_line_outcomes(spark: SparkSession, sink: str) -> DataFrame:
     What a line became with the latest row of its order holds.
     """
     facts = spark.read.parquet(f"{sink}/fact_order_items")
-    fact = F.struct(*wh_plans._columns("fact_order_items"))
+    columns = wh_plans._columns("fact_order_items")
+    fact = F.struct(*[c for c in columns if c != "order_id"])
     loaded = facts.select(ORDER_COLUMN, "order_seen", F.struct(
-        "order_id", F.lit("loaded").alias("outcome"), fact.alias("fact")).alias("line"))
+        compact_id("order_id").alias("order_id"), F.lit("loaded").alias("outcome"), fact.alias("fact")).alias("line"))
     aside = spark.read.parquet(f"{sink}/set_aside").select(ORDER_COLUMN, "order_seen", F.struct(
-        normalize_id("order_id").alias("order_id"), "outcome", F.lit(None).cast(facts.select(fact).schema[0].dataType).alias("fact")).alias("line"))
-    return (loaded.unionByName(aside).groupBy(ORDER_COLUMN).agg(F.max_by("line", "order_seen").alias("line"))
-            .select(ORDER_COLUMN, "line.*"))
+        wh_plans.short_id("order_id").alias("order_id"), "outcome",
+        F.lit(None).cast(facts.select(fact).schema[0].dataType).alias("fact")).alias("line"))
+    latest = loaded.unionByName(aside).groupBy(ORDER_COLUMN).agg(F.max_by("line", "order_seen").alias("line"))
+    latest = latest.select(ORDER_COLUMN, full_id("line.order_id").alias("order_id"), "line.outcome", "line.fact")
+    whole = F.struct(*[c if c == "order_id" else f"fact.{c}" for c in columns])
+    return latest.withColumn("fact", F.when(F.col("fact").isNotNull(), whole))
 
 
 # --------------------------------------------------------------------------- monthly sales

@@ -6,9 +6,11 @@ import pytest
 
 from vitrine import jobs
 from vitrine.functions.cleaning import compact_id, full_id
-from vitrine.plans import forecast, reports
+from vitrine.plans import forecast, load, reports
 from vitrine.plans import warehouse as wh
-from vitrine.sources.raw import RawFiles, raw_schema
+from vitrine.sources import raw as raw_files
+from vitrine.sources.raw import RawFiles, raw_schema, write_csv
+from vitrine.sources.storage import read_table
 
 MONTHS = 10
 
@@ -82,3 +84,19 @@ def test_compact_ids_keep_every_difference(spark):
     found = rows.select("id", "short", full_id("short").alias("back")).collect()
     assert [r.back for r in found] == values
     assert len({r.short and bytes(r.short) for r in found}) == len(values) and len(found[0].short) == 16
+
+
+def test_a_load_from_csv_copies_only_tables_that_it_reads_again(spark, delivery, scratch, monkeypatch):
+    # A made-up line whose order is not in the delivery, with white space and capitals in its ids.
+    strange = (MONTHS, " ORDER of nobody\t", "1", "b" * 32, "A" * 32, None, "7", "1")
+    lines = spark.createDataFrame([strange], raw_schema("order_lines"))
+    for name in ("shoppers", "sellers", "products", "shop_orders", "order_lines", "reviews"):
+        table = RawFiles(spark, delivery)[name]
+        write_csv(table.unionByName(lines) if name == "order_lines" else table, f"{scratch}/csv/{name}.csv")
+    copied, materialize = [], raw_files.materialize
+    monkeypatch.setattr(raw_files, "materialize", lambda df, name, *codec: copied.append(name) or materialize(df, name, *codec))
+    report = load.run_load(spark, RawFiles(spark, f"{scratch}/csv", fmt="csv"), f"{scratch}/loaded")
+    assert {r.table_name: (r.row_count, r.rejected_rows) for r in report.collect() if "fact" in r.table_name} == {
+        "fact_order_items": (MONTHS, 1), "fact_delivery": (MONTHS, 0)}
+    assert [tuple(r) for r in read_table(spark, f"{scratch}/loaded", load.QUARANTINE).collect()] == [strange]
+    assert sorted(copied) == ["order_lines", "products", "sellers", "shoppers"]

@@ -57,8 +57,8 @@ def run_load(spark: SparkSession, source: str | RawFiles, location: str, reject_
         report[table] = rejected
         return spark.read.parquet(f"{storage.table_path(location, table)}/{snapshots[table]}")
 
-    sources = {name: raw[name] for name in ("shoppers", "sellers", "products", "shop_orders",
-                                            "order_lines", "reviews")}
+    sources = {name: raw[name] for name in ("shoppers", "sellers", "products", "order_lines")}
+    sources |= {name: raw.once(name) for name in ("shop_orders", "reviews")}
     # Calendar and dimensions first (side by side), then both facts from the written dimensions.
     dim_date, dim_customer, dim_seller, dim_product = wh_plans.run_concurrently([
         lambda: write("dim_date", wh_plans.Load(wh_plans.build_dim_date(spark))),
@@ -68,7 +68,7 @@ def run_load(spark: SparkSession, source: str | RawFiles, location: str, reject_
     ])
     # Stored, as the item fact, its rejects and the delivery fact all read it.
     context = storage.materialize(
-        wh_plans.order_context(sources["shop_orders"], sources["shoppers"], dim_customer), "order-context")
+        wh_plans.order_context(sources["shop_orders"], sources["shoppers"], dim_customer), "order-context", storage.ID_CODEC)
     items = wh_plans.build_fact_order_items(sources["order_lines"], context, dim_seller, dim_product, dim_date,
                                             seller_rows=dim_seller.count(), product_rows=dim_product.count())
     delivery = wh_plans.build_fact_delivery(context, sources["reviews"], dim_date)
